@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from authtrail.config import DEFAULT
-from authtrail.operators import rules
+from authtrail.operators import context, rules, stats
 from authtrail.plans.io import write_and_read
 from authtrail.sources.tables import Tables
 
@@ -92,3 +92,35 @@ def findings(spark: SparkSession, root: str) -> DataFrame:
 def detect_all(spark: SparkSession, root: str) -> DataFrame:
     """Whole detection job: writes the findings table once and returns it read back."""
     return write_and_read(findings(spark, root), spark, "findings")
+
+
+# The caller's mapping of rules to attack-technique identifiers.
+TECHNIQUES = {
+    "brute_force": "T1110",
+    "brute_force_source": "T1110",
+    "lateral_movement": "T1550",
+    "rdp_unknown_source": "T1021.001",
+    "new_account": "T1136",
+    "mass_account_change": "T1098",
+    "privilege_escalation": "T1078",
+}
+
+
+def tag_techniques(spark: SparkSession, root: str) -> DataFrame:
+    """All findings with their attack-technique identifier."""
+    return context.tag_techniques(findings(spark, root), TECHNIQUES)
+
+
+def finding_context(spark: SparkSession, root: str) -> DataFrame:
+    """Events of the same host and account within five minutes of each finding."""
+    return context.finding_context(findings(spark, root), Tables(spark, root).auth_events)
+
+
+def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Plain-language summary of findings per rule and severity."""
+    return stats.executive_summary(findings(spark, root))
+
+
+def case_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Findings per case, rule and severity over each case's hosts."""
+    return stats.case_findings(Tables(spark, root).cases, findings(spark, root))
