@@ -21,15 +21,21 @@ from authtrail.functions.timefmt import US_PER_SECOND, floor_div
 DEFAULT_BUCKET_SECONDS = 3600
 
 
+def bucket_width_us(window_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:
+    """Bucket width in microseconds: never narrower than the window."""
+    return max(int(bucket_seconds * US_PER_SECOND), int(window_seconds * US_PER_SECOND), 1)
+
+
 def frame_counts(events: DataFrame, keys: Sequence[str], window_seconds: int,
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, ts: str = "ts",
-                 out: str = "frame_count") -> DataFrame:
+                 out: str = "frame_count", extra: dict | None = None) -> DataFrame:
     """Add ``out``: events with the same ``keys`` whose ts lies in [ts - window, ts].
 
-    Rows with a null key must be removed by the caller. Equal timestamps all count.
+    ``extra`` maps further column names to aggregate expressions evaluated over the same
+    frame. Rows with a null key must be removed by the caller. Equal timestamps all count.
     """
     w_us = int(window_seconds * US_PER_SECOND)
-    b_us = max(int(bucket_seconds * US_PER_SECOND), w_us, 1)
+    b_us = bucket_width_us(window_seconds, bucket_seconds)
     us = F.unix_micros(F.col(ts))
     own = floor_div(us, b_us)
     next_start = (own + 1) * F.lit(b_us)
@@ -39,6 +45,8 @@ def frame_counts(events: DataFrame, keys: Sequence[str], window_seconds: int,
                     .withColumn("_bucket", F.explode(targets)))
     frame = Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(-w_us, 0)
     counted = spread.withColumn(out, F.count(F.lit(1)).over(frame))
+    for name, agg in (extra or {}).items():
+        counted = counted.withColumn(name, agg.over(frame))
     return counted.where(F.col("_bucket") == F.col("_own")).drop("_us", "_own", "_bucket")
 
 
