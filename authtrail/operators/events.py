@@ -165,3 +165,20 @@ def acquisition_overlap(events: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("records"),
                        F.count_if(F.col("_copies") > 1).alias("shared"),
                        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def number_in_order(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
+    """Number rows 1..n in a global order without funnelling them through one task.
+
+    Rows are range-partitioned on the order, numbered within each slice, and each slice's
+    start comes from a cumulative sum over the per-slice counts (one small row per slice).
+    """
+    cols = [F.col(c) for c in order]
+    sliced = df.repartitionByRange(*cols).withColumn("_slice", F.spark_partition_id())
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*cols)))
+    sizes = local.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_slice", (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_start"))
+    return (local.join(F.broadcast(starts), "_slice")
+                 .withColumn(out, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("bigint"))
+                 .drop("_slice", "_local", "_start"))
