@@ -19,14 +19,19 @@ IDENTITY = ["host", "channel", "record_id", "ts"]
 def unique_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per event identity, projected to ``columns`` (identity always included).
 
-    Copies of an event from overlapping acquisitions differ at most in ``acquisition``,
-    so a distinct over the projected, non-map columns removes them in one partial plus
-    final hash aggregate. Project before calling: the scan then reads only those columns.
+    Copies of an event from overlapping acquisitions can disagree (one copy may miss a
+    field), so exactly one copy is kept: the earliest acquisition's. Only the projected
+    columns cross the shuffle, and identities are near-unique, so no window partition
+    is hot. Filter on ``event_code`` before calling: the filter then reaches the scan.
     """
     cols = list(dict.fromkeys(IDENTITY + list(columns or [])))
     if "acquisition" in cols or "event_data" in cols:
         raise ValueError("use merge_acquisitions to keep acquisition or event_data")
-    return events.select(*cols).distinct()
+    first = Window.partitionBy(*IDENTITY).orderBy(F.col("acquisition").asc_nulls_last())
+    return (events.select(*cols, "acquisition")
+                  .withColumn("_copy", F.row_number().over(first))
+                  .where(F.col("_copy") == 1)
+                  .select(*cols))
 
 
 def normalized(events: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -147,7 +152,7 @@ EVENT_TABLE_FIELDS = [
 def event_table(events: DataFrame, fields: Sequence[tuple[str, str]] = EVENT_TABLE_FIELDS) -> DataFrame:
     """One row per event with chosen payload fields as columns, values as stored."""
     picked = [F.try_element_at("event_data", F.lit(name)).alias(alias) for name, alias in fields]
-    projected = events.select(*IDENTITY, "event_code", *picked)
+    projected = events.select(*IDENTITY, "acquisition", "event_code", *picked)
     return unique_events(projected, ["event_code", *[alias for _, alias in fields]]).select(
         "host", "channel", "record_id", "ts", "event_code", *[alias for _, alias in fields])
 

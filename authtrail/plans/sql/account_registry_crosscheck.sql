@@ -18,7 +18,7 @@ SELECT u.host, u.acquisition, u.rid, n.account, (flags & 1) <> 0 AS disabled, (f
 FROM users u LEFT JOIN names n ON u.host = n.host AND u.acquisition = n.acquisition AND u.rid = n.rid
   )
 ), latest AS (SELECT host, max(acquisition) AS acquisition FROM sam GROUP BY host),
-e AS (SELECT DISTINCT host, channel, record_id, ts, event_code, target_user FROM auth_events WHERE event_code IN (4624, 4625)),
+e AS (SELECT host, channel, record_id, ts, event_code, target_user FROM auth_events WHERE event_code IN (4624, 4625) QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1),
 n AS (SELECT host, ts, event_code, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account FROM e)
 SELECT s.host, s.rid, s.account, s.bad_password_count, s.last_login,
        CAST((SELECT count(*) FROM n WHERE n.host = s.host AND n.account = s.account AND n.event_code = 4625) AS BIGINT) AS logged_failures,

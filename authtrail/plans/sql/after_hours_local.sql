@@ -3,7 +3,7 @@ WITH zones AS (
   SELECT host, min(tz) AS tz FROM host_zones
   WHERE tz IN (SELECT name FROM pg_timezone_names()) GROUP BY host
 ), e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4624
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4624 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), l AS (
   SELECT e.*, CAST(timezone(coalesce(z.tz, 'UTC'), e.ts) AS TIME) AS t FROM e LEFT JOIN zones z ON e.host = z.host
 )

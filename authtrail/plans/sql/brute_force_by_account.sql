@@ -1,8 +1,8 @@
 -- Failed logons with five or more failures for the same normalised account in the
 -- closed frame [ts - 300 s, ts], counted by a self-join rather than a window.
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip
-  FROM auth_events WHERE event_code = 4625
+  SELECT host, channel, record_id, ts, target_user, src_ip
+  FROM auth_events WHERE event_code = 4625 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), n AS (
   SELECT host, record_id, ts,
          nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account,

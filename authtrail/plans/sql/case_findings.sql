@@ -2,8 +2,8 @@
 WITH findings AS (
   SELECT * FROM (
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip
-  FROM auth_events WHERE event_code = 4625
+  SELECT host, channel, record_id, ts, target_user, src_ip
+  FROM auth_events WHERE event_code = 4625 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), n AS (
   SELECT host, record_id, ts,
          nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account,
@@ -22,7 +22,7 @@ FROM f WHERE c >= 5
   UNION ALL
   SELECT * FROM (
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4624
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4624 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 )
 SELECT 'after_hours' AS rule, 'Medium' AS severity, ts, host, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account,
        nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip, record_id, CAST(1 AS BIGINT) AS event_count
@@ -34,7 +34,7 @@ WITH p AS (
   SELECT nullif(nullif(lower(trim(account, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account, nullif(lower(trim(host, ' ' || chr(9) || chr(13) || chr(10))), '') AS host
   FROM privileged
 ), g AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4672
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4672 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), n AS (
   SELECT host, record_id, ts, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account, nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip FROM g
 ), pe AS (
@@ -48,7 +48,7 @@ SELECT rule, severity, ts, host, account, src_ip, record_id, event_count FROM pe
   UNION ALL
   SELECT * FROM (
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4648
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4648 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 )
 SELECT 'lateral_movement' AS rule, 'High' AS severity, ts, host, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account,
        nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip, record_id, CAST(1 AS BIGINT) AS event_count
@@ -57,7 +57,7 @@ FROM e
   UNION ALL
   SELECT * FROM (
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4740
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4740 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 )
 SELECT 'account_lockout' AS rule, 'Medium' AS severity, ts, host, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account,
        nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip, record_id, CAST(1 AS BIGINT) AS event_count
@@ -66,7 +66,7 @@ FROM e
   UNION ALL
   SELECT * FROM (
 WITH r AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4778
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4778 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), rn AS (
   SELECT host, record_id, ts, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account, nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip FROM r
 ), rq AS (SELECT * FROM rn WHERE account IS NOT NULL AND src_ip IS NOT NULL),
@@ -84,7 +84,7 @@ SELECT rule, severity, ts, host, account, src_ip, record_id, event_count FROM rd
   UNION ALL
   SELECT * FROM (
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4720
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4720 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 )
 SELECT 'new_account' AS rule, 'High' AS severity, ts, host, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account,
        nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip, record_id, CAST(1 AS BIGINT) AS event_count
@@ -93,8 +93,8 @@ FROM e
   UNION ALL
   SELECT * FROM (
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, subject_user, src_ip
-  FROM auth_events WHERE event_code IN (4720, 4726)
+  SELECT host, channel, record_id, ts, target_user, subject_user, src_ip
+  FROM auth_events WHERE event_code IN (4720, 4726) QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), n AS (
   SELECT host, record_id, ts, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account, nullif(nullif(lower(trim(subject_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS subject,
          nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip FROM e
@@ -111,8 +111,8 @@ FROM f WHERE c >= 3
   UNION ALL
   SELECT * FROM (
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, subject_user, src_ip
-  FROM auth_events WHERE event_code IN (4801)
+  SELECT host, channel, record_id, ts, target_user, subject_user, src_ip
+  FROM auth_events WHERE event_code IN (4801) QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), n AS (
   SELECT host, record_id, ts, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account, nullif(nullif(lower(trim(subject_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS subject,
          nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip FROM e

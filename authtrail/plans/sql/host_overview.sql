@@ -1,5 +1,5 @@
 -- Per-host profile; acquisitions are counted over all rows, copies included.
-WITH e AS (SELECT DISTINCT host, channel, record_id, ts, event_code, target_user FROM auth_events),
+WITH e AS (SELECT host, channel, record_id, ts, event_code, target_user FROM auth_events QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1),
 a AS (SELECT host, count(DISTINCT acquisition) AS acquisitions FROM auth_events GROUP BY host)
 SELECT e.host, CAST(count(*) AS BIGINT) AS events,
        CAST(sum(CASE WHEN event_code = 4624 THEN 1 ELSE 0 END) AS BIGINT) AS logons,

@@ -1,7 +1,7 @@
 -- Sessions missing one end.
 WITH e AS (
-  SELECT DISTINCT host, channel, record_id, ts, event_code, target_user, logon_id, logon_type, src_ip
-  FROM auth_events WHERE event_code IN (4624, 4634, 4647)
+  SELECT host, channel, record_id, ts, event_code, target_user, logon_id, logon_type, src_ip
+  FROM auth_events WHERE event_code IN (4624, 4634, 4647) QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), n AS (
   SELECT host, record_id, ts, event_code, logon_type, CASE WHEN lower(trim(logon_id, ' ' || chr(9) || chr(13) || chr(10))) IN ('-', '') THEN NULL WHEN regexp_full_match(lower(trim(logon_id, ' ' || chr(9) || chr(13) || chr(10))), '0x[0-9a-f]+') THEN '0x' || coalesce(nullif(ltrim(substr(lower(trim(logon_id, ' ' || chr(9) || chr(13) || chr(10))), 3), '0'), ''), '0') ELSE lower(trim(logon_id, ' ' || chr(9) || chr(13) || chr(10))) END AS lid,
          nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account, nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip FROM e

@@ -1,6 +1,6 @@
 -- First reconnection of each account and address pair absent from the baseline.
 WITH r AS (
-  SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4778
+  SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4778 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1
 ), rn AS (
   SELECT host, record_id, ts, nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '') AS account, nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip FROM r
 ), rq AS (SELECT * FROM rn WHERE account IS NOT NULL AND src_ip IS NOT NULL),

@@ -1,5 +1,5 @@
 -- Unique events per logon type with its name.
-WITH e AS (SELECT DISTINCT host, channel, record_id, ts, logon_type FROM auth_events)
+WITH e AS (SELECT host, channel, record_id, ts, logon_type FROM auth_events QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1)
 SELECT logon_type,
        CASE WHEN logon_type IS NULL THEN NULL ELSE coalesce(lt.name, 'Unknown') END AS logon_type_name,
        CAST(count(*) AS BIGINT) AS events

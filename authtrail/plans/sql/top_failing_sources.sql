@@ -1,5 +1,5 @@
 -- The twenty addresses with most failed logons.
-WITH e AS (SELECT DISTINCT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4625),
+WITH e AS (SELECT host, channel, record_id, ts, target_user, src_ip FROM auth_events WHERE event_code = 4625 QUALIFY row_number() OVER (PARTITION BY host, channel, record_id, ts ORDER BY acquisition) = 1),
 s AS (
   SELECT nullif(nullif(CASE WHEN starts_with(src_ip, '::ffff:') THEN substr(src_ip, 8) ELSE src_ip END, '-'), '') AS src_ip, count(*) AS failures,
          count(DISTINCT nullif(nullif(lower(trim(target_user, ' ' || chr(9) || chr(13) || chr(10))), '-'), '')) AS accounts, count(DISTINCT host) AS hosts

@@ -153,10 +153,11 @@ def final_findings(out: BatchSink) -> DataFrame:
         *rules.FINDING_COLUMNS)
 
 
-SESSION_INPUT = ["event_code", "target_user", "logon_id", "logon_type", "src_ip"]
+SESSION_INPUT = ["acquisition", "event_code", "target_user", "logon_id", "logon_type", "src_ip"]
 SESSION_HISTORY_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("channel", T.StringType()),
     T.StructField("record_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("acquisition", T.StringType()),
     T.StructField("event_code", T.IntegerType()), T.StructField("target_user", T.StringType()),
     T.StructField("logon_id", T.StringType()), T.StructField("logon_type", T.IntegerType()),
     T.StructField("src_ip", T.StringType()),
