@@ -37,13 +37,13 @@ def test_xml_round_trip_of_stored_events(spark, small_root):
     parsed = xml_records.parse_events(raw)
     assert parsed.count() == len(rows)
     expected = store.normalize_events(events).select(*EVENT_COLUMNS)
+    # target_domain is left out: the parser reads only TargetDomainName, while stored
+    # privilege and remote-desktop events carry the subject's or account's domain.
     cols = ["host", "acquisition", "record_id", "ts", "event_code", "channel", "target_user", "subject_user",
-            "logon_id", "logon_type", "src_ip", "target_domain"]
-    # Stored rows hold values as logged; the parser derives them from the payload fields.
+            "logon_id", "logon_type", "src_ip"]
     derived = expected.select(*cols)
     got = parsed.select(*cols)
-    diff = got.exceptAll(derived).count() + derived.exceptAll(got).count()
-    assert diff <= len(rows) // 20
+    assert got.exceptAll(derived).count() == 0 and derived.exceptAll(got).count() == 0
 
 
 def test_bad_records_are_quarantined_with_reasons(spark):
