@@ -47,7 +47,7 @@ def test_burst_window_is_split_by_time_bucket(spark, root):
 
 def test_session_running_count_is_split_by_day(spark, root):
     plan = plan_of(analysis.sessions(spark, root))
-    windows = [line for line in plan.split("\n") if "Window [" in line and "count_if" in line]
+    windows = [line for line in plan.split("\n") if "Window [count(" in line and "_is_logon" in line]
     assert windows and all("_bucket" in w for w in windows)
 
 
