@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authtrail.functions import catalogue, normalize, timefmt
-from authtrail.operators.joins import broadcast_if_small
 from authtrail.sources.tables import EVENT_COLUMNS
 
 # An event is identified by these columns; copies from overlapping acquisitions share them.
@@ -93,7 +92,7 @@ def with_host_zone(events: DataFrame, host_zones: DataFrame | None) -> DataFrame
     """Attach each event's host zone; hosts without a valid zone use UTC."""
     if host_zones is None:
         return events.withColumn("tz", F.lit("UTC"))
-    zones = broadcast_if_small(host_time_zones(host_zones))
+    zones = host_time_zones(host_zones)
     return (events.join(zones, "host", "left")
                   .withColumn("tz", F.coalesce(F.col("tz"), F.lit("UTC"))))
 
@@ -184,6 +183,7 @@ def number_in_order(df: DataFrame, order: Sequence[str], out: str = "position")
     sizes = local.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select("_slice", (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_start"))
+    # One row per slice: bounded by the number of shuffle partitions, so safe to broadcast.
     return (local.join(F.broadcast(starts), "_slice")
                  .withColumn(out, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("bigint"))
                  .drop("_slice", "_local", "_start"))

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and bucketed range joins.
+"""Join helpers: bucketed range joins.
 
 Spark has no native range join; an equi-join on a time bucket plus a ``between``
 filter keeps the join hash- or sort-merge-based and stops hot keys from pairing every
@@ -10,17 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or under this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above the bound leave the join to a shuffle.
-
-    Use only for dimension tables (zones, allow-lists, baselines) whose count is cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Joins with dimension tables (zones, allow-lists, baselines, case hosts) carry no
+# broadcast hint. Spark broadcasts a side only when its estimated size is under
+# spark.sql.autoBroadcastJoinThreshold, and adaptive execution re-checks the measured
+# size at run time; a larger side is joined by shuffle instead. A table that grows with
+# the fleet therefore never gets broadcast unchecked.
 
 
 def bucket_of(us: Column, width_us: int) -> Column:

@@ -16,7 +16,6 @@ from authtrail.config import DEFAULT, RuleConfig
 from authtrail.functions import normalize, timefmt
 from authtrail.operators import events as ev
 from authtrail.operators.bursts import bursts
-from authtrail.operators.joins import broadcast_if_small
 
 FINDING_COLUMNS = ["rule", "severity", "ts", "host", "account", "src_ip", "record_id", "event_count"]
 
@@ -107,8 +106,8 @@ def privilege_escalation(events: DataFrame, privileged: DataFrame | None,
         grants = grants.where(~F.col("account").isin(*builtin))
     else:
         fleet, per_host = privileged_accounts(privileged, builtin)
-        grants = grants.join(broadcast_if_small(fleet), "account", "left_anti")
-        grants = grants.join(broadcast_if_small(per_host), ["host", "account"], "left_anti")
+        grants = grants.join(fleet, "account", "left_anti")
+        grants = grants.join(per_host, ["host", "account"], "left_anti")
     return _findings(grants, "privilege_escalation", HIGH)
 
 
@@ -156,7 +155,7 @@ def _first_of_new_pairs(rdp: DataFrame, known: DataFrame | None) -> DataFrame:
                 .select("account", "src_ip", "_first.ts", "_first.host", "_first.record_id"))
     pairs = _known_pairs(known)
     if pairs is not None:
-        first = first.join(broadcast_if_small(pairs), ["account", "src_ip"], "left_anti")
+        first = first.join(pairs, ["account", "src_ip"], "left_anti")
     return first
 
 

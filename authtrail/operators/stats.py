@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from authtrail.functions import catalogue, normalize, timefmt
 from authtrail.operators import events as ev
-from authtrail.operators.joins import broadcast_if_small
 
 
 def _accounts(events: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -184,7 +183,7 @@ def case_hosts(cases: DataFrame) -> DataFrame:
 
 def case_findings(cases: DataFrame, findings: DataFrame) -> DataFrame:
     """Findings per case, rule and severity over the hosts assigned to each case."""
-    assigned = broadcast_if_small(case_hosts(cases))
+    assigned = case_hosts(cases)
     joined = findings.join(assigned, "host")
     return joined.groupBy("case_number", "rule", "severity").agg(
         F.min("investigator").alias("investigator"), F.min("report_date").alias("report_date"),
