@@ -60,6 +60,23 @@ def stats_by_hour(events: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("events")))
 
 
+TIME_GRAINS = ["minute", "hour", "day", "week", "month"]
+
+
+def stats_by_time(events: DataFrame, grain: str = "hour", tz: str = "UTC") -> DataFrame:
+    """Events per time bucket and event ID, buckets cut on the wall clock of ``tz``.
+
+    ``bucket`` is the bucket's start as local wall-clock time (``timestamp_ntz``), so a
+    day or a week starts at local midnight, daylight saving applied.
+    """
+    if grain not in TIME_GRAINS:
+        raise ValueError(f"grain must be one of {TIME_GRAINS}")
+    u = ev.unique_events(events, ["event_code"])
+    local = timefmt.local_wallclock("ts", F.lit(tz))
+    return (u.groupBy(F.date_trunc(grain, local).cast("timestamp_ntz").alias("bucket"), "event_code")
+             .agg(F.count(F.lit(1)).alias("events")))
+
+
 def statistics_grouping_sets(events: DataFrame) -> DataFrame:
     """Breakdowns by event ID, account and logon type in one grouping-sets pass."""
     u = _accounts(events, ["logon_type"])
@@ -193,3 +210,57 @@ def case_findings(cases: DataFrame, findings: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
     ).select("case_number", "investigator", "report_date", "rule", "severity", "findings", "hosts",
              "accounts", "first_ts", "last_ts")
+
+
+# NTSTATUS codes Windows records in failed logons (4625), lower-case hex, with their meaning.
+FAILURE_STATUS = [
+    ("0xc0000064", "User name does not exist"),
+    ("0xc000006a", "Wrong password"),
+    ("0xc000006d", "Bad user name or authentication information"),
+    ("0xc000006f", "Logon outside allowed hours"),
+    ("0xc0000070", "Logon from a workstation that is not allowed"),
+    ("0xc0000071", "Password expired"),
+    ("0xc0000072", "Account disabled"),
+    ("0xc0000133", "Clock out of sync with the domain controller"),
+    ("0xc000015b", "Logon type not granted"),
+    ("0xc0000193", "Account expired"),
+    ("0xc0000224", "Password must change at next logon"),
+    ("0xc0000234", "Account locked out"),
+]
+
+
+def _status(code) -> F.Column:
+    v = F.lower(F.btrim(code, F.lit(normalize.EDGE_SPACE)))
+    return F.when(~v.isin("", "-", "0x0"), v)
+
+
+def failed_logon_reasons(events: DataFrame) -> DataFrame:
+    """Failed logons per status and sub-status code, with meanings, accounts and sources."""
+    from itertools import chain
+
+    failed = events.where(F.col("event_code") == catalogue.FAILED_LOGON).select(
+        *ev.IDENTITY, "acquisition", "target_user", "src_ip",
+        _status(F.try_element_at("event_data", F.lit("Status"))).alias("status"),
+        _status(F.try_element_at("event_data", F.lit("SubStatus"))).alias("sub_status"))
+    u = ev.unique_events(failed, ["target_user", "src_ip", "status", "sub_status"])
+    meanings = F.create_map(*[F.lit(x) for x in chain.from_iterable(FAILURE_STATUS)])
+    reason = F.coalesce(F.try_element_at(meanings, F.col("sub_status")), F.try_element_at(meanings, F.col("status")))
+    return (u.groupBy("status", "sub_status")
+             .agg(F.count(F.lit(1)).alias("failures"),
+                  F.count_distinct(normalize.account("target_user")).alias("accounts"),
+                  F.count_distinct(normalize.address("src_ip")).alias("sources"),
+                  F.count_distinct("host").alias("hosts"))
+             .select("status", "sub_status", reason.alias("reason"), "failures", "accounts", "sources", "hosts"))
+
+
+def explicit_credential_edges(events: DataFrame) -> DataFrame:
+    """Who used whose credentials, where: one row per host, acting account, used account and server."""
+    used = events.where(F.col("event_code") == 4648).select(
+        *ev.IDENTITY, "acquisition", "target_user", "subject_user",
+        F.lower(F.btrim(F.try_element_at("event_data", F.lit("TargetServerName")),
+                        F.lit(normalize.EDGE_SPACE))).alias("target_server"))
+    u = ev.unique_events(used, ["target_user", "subject_user", "target_server"])
+    return (u.groupBy("host", normalize.account("subject_user").alias("acting_account"),
+                      normalize.account("target_user").alias("used_account"),
+                      F.when(~F.col("target_server").isin("", "-"), F.col("target_server")).alias("target_server"))
+             .agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))

@@ -135,3 +135,18 @@ def top_failing_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_failing_accounts(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_top_failing_accounts(Tables(spark, root).auth_events)
+
+
+def failed_logon_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Failed logons per Windows status code, with what each code means."""
+    return stats.failed_logon_reasons(Tables(spark, root).auth_events)
+
+
+def explicit_credential_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Acting account, used account and target server of explicit-credential logons."""
+    return stats.explicit_credential_edges(Tables(spark, root).auth_events)
+
+
+def stats_by_day_utc(spark: SparkSession, root: str) -> DataFrame:
+    """Events per UTC calendar day and event ID."""
+    return stats.stats_by_time(Tables(spark, root).auth_events, "day", "UTC")
