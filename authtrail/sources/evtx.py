@@ -1,0 +1,334 @@
+"""Decoding binary Windows event logs (.evtx) into one record XML per row.
+
+An .evtx file is a 4 KiB file header followed by self-contained 64 KiB chunks; names
+and templates are chunk-local, so each chunk decodes on its own. Spark cuts files into
+chunks with column expressions and ``mapInArrow`` decodes the chunks in parallel; the
+per-chunk decoder below is the only Python, and it emits rows shaped like
+``raw_records`` (host, acquisition, path, xml, error) for :mod:`xml_records` to parse.
+
+Layout knowledge follows the public descriptions of the format (file and chunk
+headers, records, binary XML tokens, templates and substitutions).
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
+from xml.sax.saxutils import escape, quoteattr
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FILE_MAGIC = b"ElfFile\x00"
+CHUNK_MAGIC = b"ElfChnk\x00"
+RECORD_MAGIC = b"\x2a\x2a\x00\x00"
+FILE_HEADER_SIZE = 4096
+CHUNK_SIZE = 65536
+RECORDS_START = 512
+
+
+class DecodeError(ValueError):
+    pass
+
+
+def _u8(b, o):
+    return b[o]
+
+
+def _u16(b, o):
+    return struct.unpack_from("<H", b, o)[0]
+
+
+def _u32(b, o):
+    return struct.unpack_from("<I", b, o)[0]
+
+
+def _u64(b, o):
+    return struct.unpack_from("<Q", b, o)[0]
+
+
+def filetime_text(ticks: int) -> str:
+    """FILETIME as Windows writes SystemTime: seven fractional digits and a Z."""
+    seconds, rest = divmod(ticks, 10_000_000)
+    when = datetime(1601, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+    return when.strftime("%Y-%m-%dT%H:%M:%S") + f".{rest:07d}Z"
+
+
+def _sid(b: bytes) -> str:
+    revision, count = b[0], b[1]
+    authority = int.from_bytes(b[2:8], "big")
+    subs = struct.unpack_from(f"<{count}I", b, 8)
+    return "S-" + "-".join(str(x) for x in (revision, authority, *subs))
+
+
+def _guid(b: bytes) -> str:
+    a, b2, c = struct.unpack_from("<IHH", b, 0)
+    rest = b[8:16].hex().upper()
+    return "{" + f"{a:08X}-{b2:04X}-{c:04X}-{rest[:4]}-{rest[4:]}" + "}"
+
+
+class _Chunk:
+    """One 64 KiB chunk: its bytes and the templates defined in it so far.
+
+    All offsets are positions in the chunk; names and template definitions stored
+    in line sit exactly where the referring offset points.
+    """
+
+    def __init__(self, data: bytes):
+        self.data = data
+        self.templates: dict[int, tuple[int, int]] = {}
+
+    def name(self, offset: int) -> tuple[str, int]:
+        """(name, size of the stored name structure) at a chunk offset."""
+        count = _u16(self.data, offset + 6)
+        return self.data[offset + 8: offset + 8 + 2 * count].decode("utf-16-le"), 8 + 2 * count + 2
+
+
+class _Reader:
+    """Renders binary XML tokens of one chunk, with the substitution values in force."""
+
+    def __init__(self, chunk: _Chunk, values=None):
+        self.chunk, self.data, self.values = chunk, chunk.data, values or []
+
+    def _name_ref(self, pos: int) -> tuple[str, int]:
+        offset = _u32(self.data, pos)
+        text, size = self.chunk.name(offset)
+        return text, pos + 4 + (size if offset == pos + 4 else 0)
+
+    def fragment(self, pos: int, end: int) -> tuple[str, int]:
+        out = []
+        while pos < end:
+            kind = self.data[pos] & 0x0F
+            if kind == 0x00:
+                return "".join(out), pos + 1
+            if kind == 0x0F:
+                pos += 4
+            elif kind == 0x0C:
+                text, pos = self.template_instance(pos)
+                out.append(text)
+            elif kind == 0x01:
+                text, pos = self.element(pos)
+                out.append(text)
+            else:
+                raise DecodeError(f"unexpected token 0x{self.data[pos]:02x}")
+        return "".join(out), pos
+
+    def element(self, pos: int) -> tuple[str, int]:
+        has_attributes = self.data[pos] & 0x40
+        name_offset = _u32(self.data, pos + 7)
+        pos += 11 + (4 if has_attributes else 0)
+        tag, size = self.chunk.name(name_offset)
+        if name_offset == pos:
+            pos += size
+        attrs = []
+        while self.data[pos] & 0x0F == 0x06:
+            attr, pos = self._name_ref(pos + 1)
+            value, pos = self.attribute_value(pos)
+            if value is not None:
+                attrs.append(f" {attr}={quoteattr(value)}")
+        close = self.data[pos]
+        head = f"<{tag}{''.join(attrs)}"
+        if close == 0x03:
+            return head + "/>", pos + 1
+        if close != 0x02:
+            raise DecodeError(f"bad element close 0x{close:02x}")
+        inner, pos = self.content(pos + 1)
+        if self.data[pos] != 0x04:
+            raise DecodeError("element not closed")
+        return f"{head}>{inner}</{tag}>", pos + 1
+
+    def substitution(self, pos: int) -> tuple[tuple[int, int, int] | None, int]:
+        index, optional = _u16(self.data, pos + 1), self.data[pos] & 0x0F == 0x0E
+        if index >= len(self.values):
+            raise DecodeError("substitution index out of range")
+        kind, start, size = self.values[index]
+        if optional and (kind == 0 or size == 0):
+            return None, pos + 4
+        return (kind, start, size), pos + 4
+
+    def attribute_value(self, pos: int) -> tuple[str | None, int]:
+        kind = self.data[pos] & 0x0F
+        if kind == 0x05:
+            count = _u16(self.data, pos + 2)
+            return self.data[pos + 4: pos + 4 + 2 * count].decode("utf-16-le"), pos + 4 + 2 * count
+        if kind in (0x0D, 0x0E):
+            value, pos = self.substitution(pos)
+            return (None if value is None else value_text(self.chunk, *value)), pos
+        raise DecodeError(f"unexpected attribute value token 0x{self.data[pos]:02x}")
+
+    def content(self, pos: int) -> tuple[str, int]:
+        parts: list[str] = []
+        while True:
+            kind = self.data[pos] & 0x0F
+            if kind == 0x05:
+                count = _u16(self.data, pos + 2)
+                parts.append(escape(self.data[pos + 4: pos + 4 + 2 * count].decode("utf-16-le")))
+                pos += 4 + 2 * count
+            elif kind in (0x0D, 0x0E):
+                value, pos = self.substitution(pos)
+                if value is not None:
+                    k, start, size = value
+                    if k == 0x21:
+                        parts.append(_Reader(self.chunk).fragment(start, start + size)[0])
+                    else:
+                        parts.append(escape(value_text(self.chunk, k, start, size)))
+            elif kind == 0x01:
+                text, pos = self.element(pos)
+                parts.append(text)
+            elif kind == 0x0C:
+                text, pos = self.template_instance(pos)
+                parts.append(text)
+            elif kind == 0x07:
+                count = _u16(self.data, pos + 1)
+                parts.append("<![CDATA[" + self.data[pos + 3: pos + 3 + 2 * count].decode("utf-16-le") + "]]>")
+                pos += 3 + 2 * count
+            elif kind == 0x08:
+                parts.append(f"&#{_u16(self.data, pos + 1)};")
+                pos += 3
+            elif kind == 0x09:
+                name, pos = self._name_ref(pos + 1)
+                parts.append(f"&{name};")
+            else:
+                return "".join(parts), pos
+
+    def template_instance(self, pos: int) -> tuple[str, int]:
+        template_id = _u32(self.data, pos + 2)
+        offset = _u32(self.data, pos + 6)
+        pos += 10
+        if offset == pos:
+            size = _u32(self.data, pos + 20)
+            self.chunk.templates[offset] = (pos + 24, size)
+            pos += 24 + size
+        if offset not in self.chunk.templates:
+            raise DecodeError(f"template {template_id} not defined in this chunk")
+        count = _u32(self.data, pos)
+        pos += 4
+        descriptors = [struct.unpack_from("<HBB", self.data, pos + 4 * i) for i in range(count)]
+        pos += 4 * count
+        values = []
+        for size, kind, _ in descriptors:
+            values.append((kind, pos, size))
+            pos += size
+        body_start, size = self.chunk.templates[offset]
+        text, _ = _Reader(self.chunk, values).fragment(body_start, body_start + size)
+        return text, pos
+
+
+def value_text(chunk: _Chunk, kind: int, start: int, size: int) -> str:
+    """A substitution value as plain text (nested binary XML rendered as markup)."""
+    raw = chunk.data[start: start + size]
+    if kind == 0x00:
+        return ""
+    if kind == 0x01:
+        return raw.decode("utf-16-le").rstrip("\x00")
+    if kind == 0x02:
+        return raw.decode("latin-1").rstrip("\x00")
+    if kind in (0x03, 0x05, 0x07, 0x09):
+        return str(int.from_bytes(raw, "little", signed=True))
+    if kind in (0x04, 0x06, 0x08, 0x0A):
+        return str(int.from_bytes(raw, "little"))
+    if kind == 0x0B:
+        return repr(struct.unpack("<f", raw)[0])
+    if kind == 0x0C:
+        return repr(struct.unpack("<d", raw)[0])
+    if kind == 0x0D:
+        return "true" if int.from_bytes(raw, "little") else "false"
+    if kind == 0x0E:
+        return raw.hex().upper()
+    if kind == 0x0F:
+        return _guid(raw)
+    if kind in (0x10, 0x14, 0x15):
+        return f"0x{int.from_bytes(raw, 'little'):x}"
+    if kind == 0x11:
+        return filetime_text(int.from_bytes(raw, "little"))
+    if kind == 0x13:
+        return _sid(raw)
+    if kind == 0x21:
+        return _Reader(chunk).fragment(start, start + size)[0]
+    if kind == 0x81:
+        return ", ".join(s for s in raw.decode("utf-16-le").split("\x00") if s)
+    return raw.hex().upper()
+
+
+def decode_chunk(data: bytes, check: bool = True) -> Iterator[tuple[int | None, str | None, str | None]]:
+    """(record number, xml, error) for each record of one chunk; a bad chunk gives one error."""
+    if len(data) < RECORDS_START or data[:8] != CHUNK_MAGIC:
+        yield None, None, "not an event log chunk"
+        return
+    free = _u32(data, 48)
+    if free > len(data) or free < RECORDS_START:
+        yield None, None, "chunk free-space offset out of range"
+        return
+    if check:
+        if zlib.crc32(data[:120] + data[128:RECORDS_START]) != _u32(data, 124):
+            yield None, None, "chunk header checksum mismatch"
+            return
+        if zlib.crc32(data[RECORDS_START:free]) != _u32(data, 52):
+            yield None, None, "record checksum mismatch"
+            return
+    chunk = _Chunk(data)
+    pos = RECORDS_START
+    while pos + 24 <= free:
+        if data[pos: pos + 4] != RECORD_MAGIC:
+            yield None, None, f"bad record signature at offset {pos}"
+            return
+        size = _u32(data, pos + 4)
+        number = _u64(data, pos + 8)
+        if size < 28 or pos + size > free:
+            yield number, None, f"record size out of range at offset {pos}"
+            return
+        try:
+            xml, _ = _Reader(chunk).fragment(pos + 24, pos + size - 4)
+            yield number, xml, None
+        except (DecodeError, IndexError, struct.error, UnicodeDecodeError) as exc:
+            yield number, None, f"record {number}: {exc}"
+        pos += size
+
+
+RECORD_ROWS = pa.schema([("host", pa.string()), ("acquisition", pa.string()), ("path", pa.string()),
+                         ("xml", pa.string()), ("error", pa.string())])
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cols = {name: batch.column(name).to_pylist() for name in ("host", "acquisition", "path", "chunk_no",
+                                                                    "chunk")}
+        out = {k: [] for k in RECORD_ROWS.names}
+        for host, acquisition, path, number, chunk in zip(*cols.values()):
+            for _, xml, error in decode_chunk(chunk):
+                if error is not None and " at chunk " not in error:
+                    error = f"{error} at chunk {number}"
+                for key, value in (("host", host), ("acquisition", acquisition), ("path", path),
+                                   ("xml", xml), ("error", error)):
+                    out[key].append(value)
+        yield pa.RecordBatch.from_pydict(out, schema=RECORD_ROWS)
+
+
+def decode_evtx(artifacts: DataFrame) -> DataFrame:
+    """Record XML of every .evtx artifact, one row per record, shaped like ``raw_records``.
+
+    Files with a bad header or no complete chunk give one error row; a damaged chunk
+    gives one error row and the other chunks still decode.
+    """
+    logs = artifacts.where((F.col("kind") == "evtx") | F.col("name").endswith(".evtx")).select(
+        "host", "acquisition", "path", "content")
+    size = F.octet_length("content")
+    chunks = F.floor((size - F.lit(FILE_HEADER_SIZE)) / F.lit(CHUNK_SIZE)).cast("int")
+    header_ok = (F.substring("content", 1, 8) == F.lit(FILE_MAGIC)) & (size >= FILE_HEADER_SIZE + CHUNK_SIZE)
+    good = logs.where(header_ok).select(
+        "host", "acquisition", "path",
+        F.transform(F.sequence(F.lit(0), chunks - 1), lambda i: F.struct(
+            i.alias("chunk_no"),
+            F.substring("content", F.lit(FILE_HEADER_SIZE + 1) + i * F.lit(CHUNK_SIZE), CHUNK_SIZE).alias("chunk")))
+        .alias("_chunks"))
+    pieces = good.select("host", "acquisition", "path", F.inline("_chunks"))
+    decoded = pieces.mapInArrow(_decode_batches, "host string, acquisition string, path string, xml string, "
+                                                 "error string")
+    bad = logs.where(~header_ok).select(
+        "host", "acquisition", "path", F.lit(None).cast("string").alias("xml"),
+        F.when(F.substring("content", 1, 8) != F.lit(FILE_MAGIC), F.lit("not an event log file"))
+         .otherwise(F.lit("file shorter than one chunk")).alias("error"))
+    return decoded.unionByName(bad)

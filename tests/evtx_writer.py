@@ -1,0 +1,154 @@
+"""Writes small synthetic .evtx files for round-trip tests; every file made here is fake.
+
+Records use one template per distinct list of payload field names, defined in line at
+its first use in a chunk and referenced afterwards; names are stored in line at first
+use in a chunk. Checksums are filled in as the format requires.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from datetime import datetime, timezone
+
+NS = "http://schemas.microsoft.com/win/2004/08/events/event"
+CHUNK_SIZE = 65536
+
+
+def filetime(ts: datetime, extra_ticks: int = 0) -> int:
+    delta = ts.astimezone(timezone.utc) - datetime(1601, 1, 1, tzinfo=timezone.utc)
+    return (delta.days * 86400 + delta.seconds) * 10_000_000 + delta.microseconds * 10 + extra_ticks
+
+
+class _Chunk:
+    def __init__(self):
+        self.buf = bytearray(512)
+        self.names: dict[str, int] = {}
+        self.templates: dict[tuple, int] = {}
+        self.numbers: list[int] = []
+        self.last_record = 512
+
+    def name_ref(self, text: str) -> None:
+        """Append a name offset, storing the name in line at its first use."""
+        if text in self.names:
+            self.buf += struct.pack("<I", self.names[text])
+            return
+        offset = len(self.buf) + 4
+        self.names[text] = offset
+        encoded = text.encode("utf-16-le")
+        self.buf += struct.pack("<I", offset) + struct.pack("<IHH", 0, 0, len(text)) + encoded + b"\x00\x00"
+
+    def open(self, tag: str, attributes: bool = False) -> None:
+        self.buf += bytes([0x41 if attributes else 0x01]) + struct.pack("<HI", 0xFFFF, 0)
+        name_offset_at = len(self.buf)
+        self.buf += b"\x00\x00\x00\x00"
+        if attributes:
+            self.buf += struct.pack("<I", 0)
+        if tag in self.names:
+            struct.pack_into("<I", self.buf, name_offset_at, self.names[tag])
+        else:
+            offset = len(self.buf)
+            self.names[tag] = offset
+            struct.pack_into("<I", self.buf, name_offset_at, offset)
+            self.buf += struct.pack("<IHH", 0, 0, len(tag)) + tag.encode("utf-16-le") + b"\x00\x00"
+
+    def attribute(self, name: str, text: str | None = None, substitution: tuple[int, int] | None = None):
+        self.buf += b"\x06"
+        self.name_ref(name)
+        if substitution is not None:
+            self.buf += b"\x0d" + struct.pack("<HB", *substitution)
+        else:
+            self.buf += b"\x05\x01" + struct.pack("<H", len(text)) + text.encode("utf-16-le")
+
+    def substitute(self, index: int, kind: int) -> None:
+        self.buf += b"\x0d" + struct.pack("<HB", index, kind)
+
+    def template_body(self, fields: tuple[str, ...]) -> None:
+        self.buf += b"\x0f\x01\x01\x00"
+        self.open("Event", attributes=True)
+        self.attribute("xmlns", NS)
+        self.buf += b"\x02"
+        self.open("System")
+        self.buf += b"\x02"
+        for tag, index, kind in [("EventID", 0, 0x06), ("TimeCreated", 1, 0x11), ("EventRecordID", 2, 0x0A),
+                                 ("Channel", 3, 0x01), ("Computer", 4, 0x01)]:
+            if tag == "TimeCreated":
+                self.open(tag, attributes=True)
+                self.attribute("SystemTime", substitution=(index, kind))
+                self.buf += b"\x03"
+                continue
+            self.open(tag)
+            self.buf += b"\x02"
+            self.substitute(index, kind)
+            self.buf += b"\x04"
+        self.buf += b"\x04"
+        self.open("EventData")
+        self.buf += b"\x02"
+        for i, field in enumerate(fields):
+            self.open("Data", attributes=True)
+            self.attribute("Name", field)
+            self.buf += b"\x02"
+            self.substitute(5 + i, 0x01)
+            self.buf += b"\x04"
+        self.buf += b"\x04\x04\x00"
+
+    def record(self, number: int, ts: datetime, code: int, channel: str, computer: str,
+               data: list[tuple[str, str]]) -> None:
+        start = len(self.buf)
+        self.buf += b"\x2a\x2a\x00\x00" + struct.pack("<IQQ", 0, number, filetime(ts))
+        fields = tuple(k for k, _ in data)
+        self.buf += b"\x0f\x01\x01\x00\x0c\x01" + struct.pack("<I", len(self.templates) + 1)
+        if fields in self.templates:
+            self.buf += struct.pack("<I", self.templates[fields])
+        else:
+            offset = len(self.buf) + 4
+            self.templates[fields] = offset
+            self.buf += struct.pack("<I", offset) + struct.pack("<I", 0) + bytes(16)
+            size_at = len(self.buf)
+            self.buf += b"\x00\x00\x00\x00"
+            body_start = len(self.buf)
+            self.template_body(fields)
+            struct.pack_into("<I", self.buf, size_at, len(self.buf) - body_start)
+        values = [(0x06, struct.pack("<H", code)), (0x11, struct.pack("<Q", filetime(ts, 9))),
+                  (0x0A, struct.pack("<Q", number)), (0x01, channel.encode("utf-16-le")),
+                  (0x01, computer.encode("utf-16-le"))]
+        values += [(0x01, (v or "").encode("utf-16-le")) for _, v in data]
+        self.buf += struct.pack("<I", len(values))
+        for kind, raw in values:
+            self.buf += struct.pack("<HBB", len(raw), kind, 0)
+        for _, raw in values:
+            self.buf += raw
+        self.buf += b"\x00"
+        size = len(self.buf) - start + 4
+        self.buf += struct.pack("<I", size)
+        struct.pack_into("<I", self.buf, start + 4, size)
+        self.numbers.append(number)
+        self.last_record = start
+
+    def finish(self) -> bytes:
+        free = len(self.buf)
+        head = bytearray(self.buf[:512])
+        head[0:8] = b"ElfChnk\x00"
+        first, last = min(self.numbers), max(self.numbers)
+        struct.pack_into("<QQQQIII", head, 8, first, last, first, last, 128, self.last_record, free)
+        struct.pack_into("<I", head, 52, zlib.crc32(bytes(self.buf[512:free])))
+        struct.pack_into("<I", head, 124, zlib.crc32(bytes(head[:120]) + bytes(head[128:512])))
+        self.buf[:512] = head
+        return bytes(self.buf) + bytes(CHUNK_SIZE - free)
+
+
+def write_evtx(records, room: int = 60000) -> bytes:
+    """An .evtx file from (number, ts, code, channel, computer, [(field, value), ...]) tuples."""
+    chunks, current = [], _Chunk()
+    for rec in records:
+        if len(current.buf) > room:
+            chunks.append(current.finish())
+            current = _Chunk()
+        current.record(*rec)
+    if current.numbers:
+        chunks.append(current.finish())
+    header = bytearray(4096)
+    header[0:8] = b"ElfFile\x00"
+    struct.pack_into("<QQQIHHHH", header, 8, 0, len(chunks) - 1, 0, 128, 1, 3, 4096, len(chunks))
+    struct.pack_into("<I", header, 124, zlib.crc32(bytes(header[:120])))
+    return bytes(header) + b"".join(chunks)

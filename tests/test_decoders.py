@@ -1,0 +1,67 @@
+"""Binary evidence decoding: synthetic .evtx files round-trip through decode and parse."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import functions as F
+
+from authtrail.sources import evtx, store, xml_records
+from authtrail.sources.tables import ARTIFACTS, Tables
+from evtx_writer import write_evtx
+
+
+def artifacts_of(spark, files):
+    rows = [(host, "20261001_000000", f"/evidence/{host}/20261001_000000/{name}", "evtx", name,
+             datetime(2026, 10, 1), datetime(2026, 10, 1, tzinfo=timezone.utc), len(content), content)
+            for host, name, content in files]
+    return spark.createDataFrame(rows, ARTIFACTS)
+
+
+def test_round_trip_through_decode_and_parse(spark, small_root):
+    events = Tables(spark, small_root).auth_events.where(F.col("acquisition") == F.lit("20261001_034655"))
+    rows = events.collect()
+    if not rows:
+        rows = Tables(spark, small_root).auth_events.limit(300).collect()
+    by_host = {}
+    for r in rows:
+        by_host.setdefault(r.host, []).append(r)
+    files = []
+    for host, rs in by_host.items():
+        records = [(r.record_id, r.ts, r.event_code, r.channel, f"{host.upper()}.corp.example",
+                    list(r.event_data.items())) for r in rs]
+        files.append((host, "Security_20261001_000001.evtx", write_evtx(records, room=6000)))
+    raw = evtx.decode_evtx(artifacts_of(spark, files))
+    assert raw.where(F.col("error").isNotNull()).count() == 0
+    assert raw.count() == len(rows)
+    parsed = xml_records.parse_events(raw.withColumn("acquisition", F.lit(None).cast("string")))
+    cols = ["host", "record_id", "ts", "event_code", "channel", "target_user", "subject_user", "logon_id",
+            "logon_type", "src_ip"]
+    expected = store.normalize_events(spark.createDataFrame(rows, events.schema)).select(*cols)
+    got = parsed.select(*cols)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_damaged_chunk_is_reported_and_the_rest_decodes(spark):
+    ts = datetime(2026, 9, 10, 10, 0, tzinfo=timezone.utc)
+    records = [(i, ts, 4625, "Security", "WS1", [("TargetUserName", f"u{i}"), ("IpAddress", "10.0.0.1")])
+               for i in range(1, 400)]
+    data = bytearray(write_evtx(records, room=6000))
+    data[4096 + 65536 + 700] ^= 0xFF
+    files = [("ws1", "Security_20261001_000001.evtx", bytes(data)),
+             ("ws2", "Security_20261001_000002.evtx", b"ElfFile\x00" + bytes(100)),
+             ("ws3", "System_20261001_000003.evtx", b"not a log at all")]
+    out = evtx.decode_evtx(artifacts_of(spark, files)).collect()
+    errors = sorted((r.host, r.error) for r in out if r.error)
+    assert errors == [("ws1", "record checksum mismatch at chunk 1"), ("ws2", "file shorter than one chunk"),
+                      ("ws3", "not an event log file")]
+    good = [r for r in out if r.xml]
+    assert 0 < len(good) < len(records)
+    assert all(r.xml.startswith("<Event xmlns=") for r in good)
+
+
+def test_stand_in_bytes_give_error_rows_not_failures(spark, small_root):
+    arts = Tables(spark, small_root).artifacts
+    out = evtx.decode_evtx(arts)
+    logs = arts.where(F.col("kind") == "evtx").count()
+    assert out.where(F.col("error").isNotNull()).count() >= logs
