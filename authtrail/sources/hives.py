@@ -1,0 +1,171 @@
+"""Flattening binary registry hive files into one row per registry value.
+
+A hive is a 4 KiB base block followed by hive bins of cells; keys (``nk``) point to
+subkey lists (``lf``, ``lh``, ``li``, ``ri``) and value lists, values (``vk``) to their
+data, stored in line when four bytes or fewer and split into segments (``db``) when
+large. Cells reference each other by offset across the whole file, so one file is one
+unit of work: ``mapInArrow`` walks each hive on an executor and emits rows shaped like
+``registry_values``. A damaged file gives one row carrying the error.
+"""
+
+from __future__ import annotations
+
+import struct
+from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BASE_MAGIC = b"regf"
+BINS_START = 4096
+KEY_COMP_NAME = 0x0020
+VALUE_COMP_NAME = 0x0001
+INLINE_DATA = 0x80000000
+BIG_DATA_SEGMENT = 16344
+DEFAULT_VALUE = "(default)"
+MAX_DEPTH = 512
+
+# Hive files the collector gathers.
+HIVE_NAMES = ["SAM", "SYSTEM", "SECURITY", "SOFTWARE"]
+
+
+class HiveError(ValueError):
+    pass
+
+
+def _filetime(ticks: int) -> datetime | None:
+    if not ticks:
+        return None
+    return datetime(1601, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=ticks // 10)
+
+
+class Hive:
+    def __init__(self, data: bytes):
+        if len(data) < BINS_START + 32 or data[:4] != BASE_MAGIC:
+            raise HiveError("not a registry hive")
+        self.data = data
+        self.root = struct.unpack_from("<I", data, 36)[0]
+        if data[BINS_START:BINS_START + 4] != b"hbin":
+            raise HiveError("no hive bin after the base block")
+
+    def cell(self, offset: int) -> bytes:
+        """The data of the cell at a bins-relative offset (without its size field)."""
+        at = BINS_START + offset
+        if offset == 0xFFFFFFFF or at + 4 > len(self.data):
+            raise HiveError(f"cell offset {offset:#x} out of range")
+        size = abs(struct.unpack_from("<i", self.data, at)[0])
+        if size < 4 or at + size > len(self.data):
+            raise HiveError(f"cell at {offset:#x} runs past the end of the file")
+        return self.data[at + 4: at + size]
+
+    def key(self, offset: int) -> tuple[str, datetime | None, list[int], list[int]]:
+        c = self.cell(offset)
+        if c[:2] != b"nk":
+            raise HiveError(f"expected a key at {offset:#x}")
+        flags, ticks = struct.unpack_from("<HQ", c, 2)
+        n_sub, = struct.unpack_from("<I", c, 20)
+        sub_list, = struct.unpack_from("<I", c, 28)
+        n_values, values_list = struct.unpack_from("<II", c, 36)
+        name_len, = struct.unpack_from("<H", c, 72)
+        raw = c[76:76 + name_len]
+        name = raw.decode("latin-1") if flags & KEY_COMP_NAME else raw.decode("utf-16-le")
+        subkeys = self.subkeys(sub_list) if n_sub else []
+        values = list(struct.unpack_from(f"<{n_values}I", self.cell(values_list))) if n_values else []
+        return name, _filetime(ticks), subkeys, values
+
+    def subkeys(self, offset: int) -> list[int]:
+        c = self.cell(offset)
+        kind, count = c[:2], struct.unpack_from("<H", c, 2)[0]
+        if kind in (b"lf", b"lh"):
+            return [struct.unpack_from("<I", c, 4 + 8 * i)[0] for i in range(count)]
+        if kind == b"li":
+            return list(struct.unpack_from(f"<{count}I", c, 4))
+        if kind == b"ri":
+            out = []
+            for sub in struct.unpack_from(f"<{count}I", c, 4):
+                out += self.subkeys(sub)
+            return out
+        raise HiveError(f"unknown subkey list at {offset:#x}")
+
+    def value(self, offset: int) -> tuple[str, int, bytes]:
+        c = self.cell(offset)
+        if c[:2] != b"vk":
+            raise HiveError(f"expected a value at {offset:#x}")
+        name_len, size, data_offset, kind, flags = struct.unpack_from("<HIIIH", c, 2)
+        raw = c[20:20 + name_len]
+        name = (raw.decode("latin-1") if flags & VALUE_COMP_NAME else raw.decode("utf-16-le")) or DEFAULT_VALUE
+        if size & INLINE_DATA:
+            data = struct.pack("<I", data_offset)[:size & ~INLINE_DATA]
+        elif size == 0:
+            data = b""
+        else:
+            body = self.cell(data_offset)
+            if body[:2] == b"db" and size > BIG_DATA_SEGMENT:
+                count, segments = struct.unpack_from("<HI", body, 2)
+                parts = [self.cell(o)[:BIG_DATA_SEGMENT] for o in struct.unpack_from(f"<{count}I", self.cell(segments))]
+                data = b"".join(parts)[:size]
+            else:
+                data = body[:size]
+        return name, kind, data
+
+    def values(self) -> Iterator[tuple[str, datetime | None, str, int, bytes]]:
+        """(key path below the root, key time, value name, value type, data) for every value."""
+        stack = [(self.root, None, 0)]
+        seen = set()
+        while stack:
+            offset, path, depth = stack.pop()
+            if offset in seen or depth > MAX_DEPTH:
+                continue
+            seen.add(offset)
+            name, modified, subkeys, values = self.key(offset)
+            here = name if path == "" else (None if path is None else f"{path}\\{name}")
+            key_path = "" if here is None else here
+            for v in values:
+                value_name, kind, data = self.value(v)
+                yield key_path, modified, value_name, kind, data
+            for sub in reversed(subkeys):
+                stack.append((sub, key_path, depth + 1))
+
+
+VALUE_ROWS = pa.schema([
+    ("host", pa.string()), ("acquisition", pa.string()), ("hive", pa.string()), ("key_path", pa.string()),
+    ("key_modified", pa.timestamp("us", tz="UTC")), ("value_name", pa.string()), ("value_type", pa.int64()),
+    ("data", pa.binary()), ("error", pa.string()),
+])
+
+
+def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = {name: [] for name in VALUE_ROWS.names}
+        cols = [batch.column(n).to_pylist() for n in ("host", "acquisition", "hive", "content")]
+        for host, acquisition, hive, content in zip(*cols):
+            rows, error = [], None
+            try:
+                rows = list(Hive(content).values())
+            except (HiveError, IndexError, struct.error, UnicodeDecodeError) as exc:
+                error = f"{hive} hive: {exc}"
+            if error is not None:
+                rows = [(None, None, None, None, None)]
+            for key_path, modified, value_name, kind, data in rows:
+                for col, val in (("host", host), ("acquisition", acquisition), ("hive", None if error else hive),
+                                 ("key_path", key_path), ("key_modified", modified), ("value_name", value_name),
+                                 ("value_type", kind), ("data", data), ("error", error)):
+                    out[col].append(val)
+        yield pa.RecordBatch.from_pydict(out, schema=VALUE_ROWS)
+
+
+def decode_hives(artifacts: DataFrame) -> DataFrame:
+    """Registry values of every collected hive file, one row per value.
+
+    The hive name is the file's artifact name (SAM, SYSTEM, SECURITY or SOFTWARE). A
+    file that cannot be walked gives one row with ``error`` set and the hive null.
+    """
+    from authtrail.operators.evidence import artifact_of
+
+    hives = artifacts.where(artifact_of("name").isin(*HIVE_NAMES) & ~F.col("name").contains(".")).select(
+        "host", "acquisition", artifact_of("name").alias("hive"), "content")
+    schema = ("host string, acquisition string, hive string, key_path string, key_modified timestamp, "
+              "value_name string, value_type bigint, data binary, error string")
+    return hives.mapInArrow(_flatten_batches, schema)

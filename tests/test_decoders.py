@@ -65,3 +65,49 @@ def test_stand_in_bytes_give_error_rows_not_failures(spark, small_root):
     out = evtx.decode_evtx(arts)
     logs = arts.where(F.col("kind") == "evtx").count()
     assert out.where(F.col("error").isNotNull()).count() >= logs
+
+
+def test_hives_round_trip_from_registry_values(spark, small_root):
+    from authtrail.sources import hives
+    from hive_writer import write_hive
+
+    values = Tables(spark, small_root).registry_values.where(F.col("error").isNull())
+    rows = values.collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.host, r.acquisition, r.hive), []).append(r)
+    files, expected = [], []
+    for (host, acquisition, hive), rs in groups.items():
+        first_time = {}
+        for r in rs:
+            first_time.setdefault(r.key_path, r.key_modified)
+        spec = [(r.key_path, first_time[r.key_path], r.value_name, r.value_type, r.data) for r in rs]
+        content = write_hive(spec)
+        files.append((host, acquisition, f"/e/{host}/{acquisition}/{hive}_20261001_000000", "hive",
+                      f"{hive}_20261001_000000", datetime(2026, 10, 1), datetime(2026, 10, 1, tzinfo=timezone.utc),
+                      len(content), content))
+        expected += [(host, acquisition, hive, r.key_path, first_time[r.key_path], r.value_name, r.value_type,
+                      bytes(r.data or b"")) for r in rs]
+    out = hives.decode_hives(spark.createDataFrame(files, ARTIFACTS))
+    got = [(r.host, r.acquisition, r.hive, r.key_path, r.key_modified, r.value_name, r.value_type, bytes(r.data))
+           for r in out.collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_large_and_damaged_hives(spark):
+    from authtrail.sources import hives
+    from hive_writer import write_hive
+
+    big = bytes(range(256)) * 200
+    good = write_hive([("Software\\Vendor", None, "Blob", 3, big), ("Software\\Vendor", None, "(default)", 1, b"ab"),
+                       ("Software\\Ünï", None, "Zahl", 4, b"\x01\x00\x00\x00")])
+    broken = good[:5000]
+    rows = [("h", "a", f"/e/{n}", "hive", n, datetime(2026, 10, 1), datetime(2026, 10, 1, tzinfo=timezone.utc),
+             len(c), c) for n, c in [("SOFTWARE_20261001_000000", good), ("SAM_20261001_000000", broken),
+                                     ("SYSTEM_20261001_000000", b"junk")]]
+    out = hives.decode_hives(spark.createDataFrame(rows, ARTIFACTS)).collect()
+    values = {(r.key_path, r.value_name): bytes(r.data) for r in out if r.error is None}
+    assert values == {("Software\\Vendor", "Blob"): big, ("Software\\Vendor", "(default)"): b"ab",
+                      ("Software\\Ünï", "Zahl"): b"\x01\x00\x00\x00"}
+    errors = sorted(r.error for r in out if r.error)
+    assert len(errors) == 2 and all(r.hive is None for r in out if r.error)
