@@ -195,15 +195,19 @@ def repeated_unlock(events: DataFrame, threshold: int = 3, window_s: int = 300,
     return _findings(hits, "repeated_unlock", MEDIUM, count="frame_count")
 
 
+ALL_RULE_CODES = sorted({c for cs in RULE_CODES.values() for c in cs})
+
+
 def detect_all(events: DataFrame, privileged: DataFrame | None = None, known: DataFrame | None = None,
-               config: RuleConfig = DEFAULT, host_zones: DataFrame | None = None) -> DataFrame:
-    """All nine rules over one shared, de-duplicated read of the events.
+               config: RuleConfig = DEFAULT, host_zones: DataFrame | None = None,
+               prepared: DataFrame | None = None) -> DataFrame:
+    """All nine rules over one de-duplicated copy of the events the rules read.
 
-    Only the event IDs some rule reads are scanned; the de-duplicating aggregate is one
-    subtree that every rule references, so Spark reuses its exchange.
+    Pass ``prepared`` (the output of :func:`prepare_events` over ``ALL_RULE_CODES``, best
+    stored once as a table) so the events are scanned and de-duplicated a single time;
+    each rule prunes different columns, so nine lazy branches would not share a shuffle.
     """
-    codes = sorted({c for cs in RULE_CODES.values() for c in cs})
-    base = prepare_events(events, codes)
+    base = prepared if prepared is not None else prepare_events(events, ALL_RULE_CODES)
     rdp = (rdp_new_source(base, known) if config.rdp_max_share is None
            else rdp_unusual_source(base, known, config.rdp_max_share))
     parts = [

@@ -84,9 +84,14 @@ def repeated_unlock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def findings(spark: SparkSession, root: str) -> DataFrame:
-    """All nine rules with default settings, as a lazy DataFrame."""
+    """All nine rules with default settings.
+
+    The events the rules read are de-duplicated once and stored as a table under the
+    scratch root; every rule then scans that table.
+    """
     t = Tables(spark, root)
-    return rules.detect_all(t.auth_events, t.privileged, t.known, DEFAULT)
+    prepared = write_and_read(rules.prepare_events(t.auth_events, rules.ALL_RULE_CODES), spark, "rule-input")
+    return rules.detect_all(t.auth_events, t.privileged, t.known, DEFAULT, prepared=prepared)
 
 
 def detect_all(spark: SparkSession, root: str) -> DataFrame:
