@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authtrail.session import fresh_dir
+from authtrail.sources.scratch import stash
 
 
-def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None,
-                   path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the table read back from it.
+def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return the table read back from it.
 
     Reading back cuts the lineage, so later reports on the table do not recompute it and
     survive the loss of the executors that computed it.
     """
-    target = path or fresh_dir(spark, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    out = spark.read.schema(df.schema).parquet(target) if not partition_by else spark.read.parquet(target)
-    return out.select(*df.columns)
+    return stash(df, name, partition_by)
