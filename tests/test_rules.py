@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from authtrail.operators import rules
@@ -160,11 +162,8 @@ def test_detect_all_has_every_rule_with_severity(spark, small_root):
 def test_detect_all_reads_the_events_once(spark, root):
     from authtrail.plans.detection import findings
     plan = findings(spark, root)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") + plan.count("Scan parquet") >= 1
-    spark_plan = findings(spark, root)
-    spark_plan.collect()
-    final = spark_plan._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final or final.count("Scan parquet") <= 3
+    # The rules scan the stored, de-duplicated rule input, never the event table itself.
+    assert "auth_events.parquet" not in plan and "rule-input" in plan
 
 
 def test_findings_columns(spark, small_root):
@@ -173,3 +172,27 @@ def test_findings_columns(spark, small_root):
     assert df.columns == rules.FINDING_COLUMNS
     assert dict(df.dtypes)["event_count"] == "bigint"
     assert df.where(F.col("event_count") < 1).count() == 0
+
+
+def _brute_force_count(times_by_key, window_us, threshold):
+    """Every event's frame count by direct comparison with every other event of its key."""
+    out = {}
+    for key, events in times_by_key.items():
+        for rid, t in events:
+            n = sum(1 for _, u in events if t - window_us <= u <= t)
+            if n >= threshold:
+                out[rid] = n
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 2 * 3600 * 10**6)), min_size=1,
+                max_size=60),
+       st.sampled_from([1, 3, 7]), st.sampled_from([300, 900, 3600]))
+def test_burst_counts_match_direct_counting(spark, spec, partitions, bucket_s):
+    rows = [event(i + 1, at(0, us), 4625, target_user=key) for i, (key, us) in enumerate(spec)]
+    found = rules.brute_force(prepared(spark, rows, partitions), 3, 300, bucket_s=bucket_s).collect()
+    by_key = {}
+    for i, (key, us) in enumerate(spec):
+        by_key.setdefault(key, []).append((i + 1, us))
+    assert {r.record_id: r.event_count for r in found} == _brute_force_count(by_key, 300 * 10**6, 3)
