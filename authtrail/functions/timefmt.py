@@ -70,11 +70,6 @@ def local_time_of_day_us(ts: Column | str, local: Column) -> Column:
     return whole + F.pmod(micros(ts), F.lit(US_PER_SECOND))
 
 
-def filetime_to_timestamp(ticks: Column) -> Column:
-    """FILETIME ticks to a timestamp, truncated to microseconds; 0 means never (null)."""
-    return F.when(ticks != 0, F.timestamp_micros(floor_div(ticks, 10) - F.lit(FILETIME_EPOCH_OFFSET_US)))
-
-
 @functools.lru_cache(maxsize=1)
 def iana_zones() -> tuple[str, ...]:
     """Names in the IANA time-zone database installed with Python."""

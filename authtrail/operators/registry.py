@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from authtrail.functions import binary, normalize
 from authtrail.operators import events as ev
 
-USERS_KEY = r"SAM\Domains\Account\Users"
-NAMES_KEY = USERS_KEY + r"\Names"
 SAM_USER_PATTERN = r"^SAM\\Domains\\Account\\Users\\([0-9A-Fa-f]{8})$"
 SAM_NAME_PATTERN = r"^SAM\\Domains\\Account\\Users\\Names\\(.+)$"
 
-# Offsets of the SAM account record ``F`` (little-endian).
-F_LAST_LOGIN, F_RID, F_FLAGS, F_BAD_PASSWORDS, F_LOGONS = 8, 48, 56, 64, 66
+# Offsets of the SAM account record ``F`` (little-endian): last login, flags, counters.
+F_LAST_LOGIN, F_FLAGS, F_BAD_PASSWORDS, F_LOGONS = 8, 56, 64, 66
 FLAG_DISABLED, FLAG_LOCKED = 0x1, 0x400
 
 ACCOUNT_COLUMNS = ["host", "acquisition", "rid", "account", "disabled", "locked", "last_login",

@@ -34,10 +34,6 @@ class DecodeError(ValueError):
     pass
 
 
-def _u8(b, o):
-    return b[o]
-
-
 def _u16(b, o):
     return struct.unpack_from("<H", b, o)[0]
 
