@@ -6,9 +6,6 @@ through ``convert_timezone`` on a ``timestamp_ntz`` holding the UTC wall clock.
 
 from __future__ import annotations
 
-import functools
-import zoneinfo
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,11 +67,16 @@ def local_time_of_day_us(ts: Column | str, local: Column) -> Column:
     return whole + F.pmod(micros(ts), F.lit(US_PER_SECOND))
 
 
-@functools.lru_cache(maxsize=1)
-def iana_zones() -> tuple[str, ...]:
-    """Names in the IANA time-zone database installed with Python."""
-    return tuple(sorted(zoneinfo.available_timezones()))
+# Offsets such as '+05:00', 'Z' or 'UTC+3' are accepted by the JVM but are not zone names.
+OFFSET_PATTERN = r"^(?:[+-].*|Z|(?:UTC|GMT|UT)[+-].*)$"
 
 
 def is_iana_zone(tz: Column | str) -> Column:
-    return _col(tz).isin(*iana_zones())
+    """Whether a zone name is in the time-zone database of the JVM that converts times.
+
+    Checked on the executors with ``try_reflect`` on ``java.time.ZoneId.of``, so the zones
+    accepted are exactly those ``convert_timezone`` can use; offsets are rejected.
+    """
+    zone = _col(tz)
+    known = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull()
+    return zone.isNotNull() & known & ~zone.rlike(OFFSET_PATTERN)

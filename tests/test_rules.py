@@ -88,9 +88,12 @@ def test_after_hours_in_the_hosts_zone_follows_daylight_saving(spark):
 
 
 def test_host_without_valid_zone_uses_utc(spark):
-    rows = [event(1, at(), 4624, host="h2")]
-    zones = spark.createDataFrame([("h2", "Pacific Standard Time")], "host string, tz string")
-    assert [r.tz for r in with_host_zone(events_df(spark, rows), zones).collect()] == ["UTC"]
+    rows = [event(1, at(), 4624, host="h2"), event(2, at(), 4624, host="h3")]
+    zones = spark.createDataFrame([("h2", "Pacific Standard Time"), ("h2", "+05:00"), ("h2", "localtime"),
+                                   ("h2", "UTC+3"), ("h3", "Europe/Berlin"), ("h3", "Asia/Tokyo")],
+                                  "host string, tz string")
+    out = sorted((r.host, r.tz) for r in with_host_zone(events_df(spark, rows), zones).collect())
+    assert out == [("h2", "UTC"), ("h3", "Asia/Tokyo")]
 
 
 def test_privilege_escalation(spark):
