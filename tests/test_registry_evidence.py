@@ -167,3 +167,22 @@ def test_report_sections_cover_every_case_host(spark, small_root):
     sections = {r.section for r in out.select("section").distinct().collect()}
     assert {"case", "summary", "statistics", "sessions", "findings", "events", "timeline", "appendix"} <= sections
     assert out.where(F.col("section") == "case").count() >= 1
+
+
+def test_missing_artifacts_for_hosts_never_collected(spark):
+    arts = artifacts(spark, [("h", "a1", "Security_20261001_120000.evtx", "evtx", b"x")])
+    hosts = spark.createDataFrame([("h",), ("never",)], "host string")
+    out = evidence.missing_artifacts(arts, hosts).collect()
+    assert sorted(r.artifact for r in out if r.host == "never") == sorted(a for a, _, _ in evidence.EXPECTED_ARTIFACTS)
+    assert all(r.acquisition is None for r in out if r.host == "never")
+    assert len([r for r in out if r.host == "h"]) == 6
+
+
+def test_compare_snapshots_with_and_without_keys(spark):
+    schema = "k int, v string, m map<string,string>"
+    old = spark.createDataFrame([(1, "a", {"x": "1"}), (2, "b", None), (3, "c", {}), (3, "c", {})], schema)
+    new = spark.createDataFrame([(1, "a", {"x": "2"}), (2, "b", None), (4, "d", {}), (3, "c", {})], schema)
+    keyed = sorted((r.k, r.change) for r in evidence.compare_snapshots(old.dropDuplicates(["k"]), new, ["k"]).collect())
+    assert keyed == [(1, "changed"), (4, "added")]
+    loose = sorted((r.k, r.change) for r in evidence.compare_snapshots(old, new).collect())
+    assert loose == [(1, "added"), (1, "removed"), (3, "removed"), (4, "added")]
