@@ -171,19 +171,33 @@ def acquisition_overlap(events: DataFrame) -> DataFrame:
                        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
-def number_in_order(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
+def number_in_order(df: DataFrame, order: Sequence[str], out: str = "position",
+                    slices: int | None = None) -> DataFrame:
     """Number rows 1..n in a global order without funnelling them through one task.
 
-    Rows are range-partitioned on the order, numbered within each slice, and each slice's
-    start comes from a cumulative sum over the per-slice counts (one small row per slice).
+    The first order column (a timestamp or number) is cut into ``slices`` contiguous
+    ranges at approximate percentiles computed once; rows are numbered within each slice,
+    and each slice's start is the cumulative count of the slices before it (one small row
+    per slice). Slices come from an expression, not from partition IDs, so every branch
+    of the plan assigns a row to the same slice however often it is recomputed.
     """
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lead = F.col(order[0])
+    key = F.unix_micros(lead) if dict(df.dtypes)[order[0]].startswith("timestamp") else lead.cast("double")
+    keyed = df.withColumn("_key", key)
+    cuts = keyed.agg(F.percentile_approx("_key", [i / n for i in range(1, n)], 10_000)).first()[0] or []
+    bounds = sorted(set(c for c in cuts if c is not None))
+    slice_of = F.lit(0)
+    for b in bounds:
+        slice_of = slice_of + F.when(F.col("_key") > F.lit(b), 1).otherwise(0)
+    sliced = keyed.withColumn("_slice", slice_of)
     cols = [F.col(c) for c in order]
-    sliced = df.repartitionByRange(*cols).withColumn("_slice", F.spark_partition_id())
     local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*cols)))
-    sizes = local.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select("_slice", (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_start"))
-    # One row per slice: bounded by the number of shuffle partitions, so safe to broadcast.
+    # One row per slice: bounded by the number of slices, so safe to broadcast.
     return (local.join(F.broadcast(starts), "_slice")
                  .withColumn(out, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("bigint"))
-                 .drop("_slice", "_local", "_start"))
+                 .drop("_slice", "_local", "_start", "_key"))

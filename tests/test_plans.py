@@ -51,6 +51,7 @@ def test_session_running_count_is_split_by_day(spark, root):
     assert windows and all("_bucket" in w for w in windows)
 
 
-def test_timeline_numbering_uses_a_range_partitioned_sort(spark, root):
+def test_timeline_numbering_is_split_into_slices(spark, root):
     plan = plan_of(report.timeline(spark, root))
-    assert "rangepartitioning" in plan
+    assert "hashpartitioning(_slice" in plan
+    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
