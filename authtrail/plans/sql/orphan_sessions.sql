@@ -11,8 +11,9 @@ WITH e AS (
   FROM n WHERE lid IS NOT NULL
 ), logons AS (SELECT * FROM k WHERE event_code = 4624),
 firstoff AS (
-  SELECT host, lid, s, arg_min(ts, (ts, record_id)) AS off_ts, arg_min(event_code, (ts, record_id)) AS off_code
-  FROM k WHERE event_code <> 4624 AND s > 0 GROUP BY host, lid, s
+  SELECT host, lid, s, arg_min(ts, (ts, record_id)) AS off_ts, arg_min(event_code, (ts, record_id)) AS off_code,
+         arg_min(account, (ts, record_id)) AS first_account
+  FROM k WHERE event_code <> 4624 GROUP BY host, lid, s
 ), sessions AS (
   SELECT l.host, l.lid AS logon_id, l.account, l.logon_type, l.src_ip, l.ts AS logon_ts, f.off_ts AS logoff_ts,
          f.off_code AS logoff_code,
@@ -20,8 +21,8 @@ firstoff AS (
          CASE WHEN f.off_ts IS NOT NULL THEN 'closed' ELSE 'no_logoff' END AS status
   FROM logons l LEFT JOIN firstoff f ON l.host = f.host AND l.lid = f.lid AND l.s = f.s
   UNION ALL
-  SELECT host, lid, account, NULL, NULL, NULL, ts, event_code, NULL, 'no_logon'
-  FROM k WHERE s = 0
+  SELECT host, lid, first_account, NULL, NULL, NULL, off_ts, off_code, NULL, 'no_logon'
+  FROM firstoff WHERE s = 0
   UNION ALL
   SELECT host, NULL, account,
          CASE WHEN event_code = 4624 THEN logon_type END, CASE WHEN event_code = 4624 THEN src_ip END,
