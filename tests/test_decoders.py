@@ -111,3 +111,46 @@ def test_large_and_damaged_hives(spark):
                       ("Software\\Ünï", "Zahl"): b"\x01\x00\x00\x00"}
     errors = sorted(r.error for r in out if r.error)
     assert len(errors) == 2 and all(r.hive is None for r in out if r.error)
+
+
+def test_log_files_flow_through_to_findings(spark):
+    import os
+    import tempfile
+
+    from authtrail.operators import rules
+
+    ts = datetime(2026, 9, 10, 10, 0, tzinfo=timezone.utc)
+    # Made-up password-guessing records for the test: six failures in five minutes.
+    records = [(100 + i, ts.replace(minute=i % 60), 4625, "Security", "WS9.corp.example",
+                [("TargetUserName", "Administrator"), ("IpAddress", "203.0.113.7"), ("LogonType", "3")])
+               for i in range(6)]
+    raw = evtx.decode_evtx(artifacts_of(spark, [("ws9", "Security_20261001_000001.evtx", write_evtx(records))]))
+    folder = tempfile.mkdtemp(prefix="flow-", dir=os.environ.get("TMPDIR", "/tmp"))
+    events, _ = store.build_store(raw, f"{folder}/store")
+    found = rules.brute_force(rules.prepare_events(events, [4625])).collect()
+    assert sorted(r.event_count for r in found) == [5, 6]
+    assert {(r.account, r.src_ip, r.host) for r in found} == {("administrator", "203.0.113.7", "ws9")}
+
+
+def test_hive_files_flow_through_to_accounts(spark, small_root):
+    from authtrail.operators import registry
+    from authtrail.sources import hives
+    from hive_writer import write_hive
+
+    values = Tables(spark, small_root).registry_values.where((F.col("error").isNull()) & (F.col("hive") == "SAM"))
+    groups = {}
+    for r in values.collect():
+        groups.setdefault((r.host, r.acquisition), []).append(r)
+    files = []
+    for (host, acquisition), rs in groups.items():
+        content = write_hive([(r.key_path, r.key_modified, r.value_name, r.value_type, r.data) for r in rs])
+        files.append((host, acquisition, f"/e/{host}/{acquisition}/SAM_20261001_000000", "hive",
+                      "SAM_20261001_000000", datetime(2026, 10, 1), datetime(2026, 10, 1, tzinfo=timezone.utc),
+                      len(content), content))
+    decoded = hives.decode_hives(spark.createDataFrame(files, ARTIFACTS))
+    cols = ["host", "acquisition", "rid", "account", "disabled", "locked", "last_login", "bad_password_count",
+            "logon_count"]
+    got = registry.sam_accounts(decoded).select(*cols)
+    want = registry.sam_accounts(values).select(*cols)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
