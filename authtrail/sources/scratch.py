@@ -20,5 +20,5 @@ def stash(df: DataFrame, purpose: str, partition_by: list[str] | None = None) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    out = spark.read.parquet(target) if partition_by else spark.read.schema(df.schema).parquet(target)
-    return out.select(*df.columns)
+    # Read with the written schema: partition values keep their declared types.
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
