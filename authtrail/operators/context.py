@@ -54,3 +54,31 @@ def finding_context(findings: DataFrame, events: DataFrame, radius_s: int = CONT
                                           F.unix_micros("finding_ts") + F.lit(r_us)))
     return joined.select("rule", "host", "account", "finding_record_id", "finding_ts", "event_record_id",
                          "event_ts", "event_code")
+
+
+LOCKOUT_LOOKBACK_S = 1800
+
+
+def lockout_sources(events: DataFrame, lookback_s: int = LOCKOUT_LOOKBACK_S) -> DataFrame:
+    """For each account lockout (4740), the failed logons (4625) for that account in the
+    ``lookback_s`` seconds before it, per source address.
+
+    Failures are matched across hosts (a domain controller records the lockout, member
+    servers the failures) with the same bucketed range join as the finding context.
+    """
+    width = max(lookback_s * timefmt.US_PER_SECOND, 1)
+    u = ev.unique_events(events.where(F.col("event_code").isin(4740, 4625)), ["event_code", "target_user", "src_ip"])
+    u = u.withColumn("account", normalize.account("target_user")).where(F.col("account").isNotNull())
+    lockouts = u.where(F.col("event_code") == 4740).select(
+        F.col("host").alias("lockout_host"), F.col("record_id").alias("lockout_record_id"),
+        F.col("ts").alias("lockout_ts"), "account")
+    lus = F.unix_micros("lockout_ts")
+    lockouts = lockouts.withColumn("_bucket", F.explode(buckets_covering(lus - F.lit(width), lus, width)))
+    failures = u.where(F.col("event_code") == 4625).select(
+        "account", F.col("ts").alias("_fts"), normalize.address("src_ip").alias("src_ip"), F.col("host").alias("_fhost"))
+    failures = failures.withColumn("_bucket", bucket_of(F.unix_micros("_fts"), width))
+    joined = lockouts.join(failures, ["account", "_bucket"]).where(
+        (F.unix_micros("_fts") >= lus - F.lit(width)) & (F.col("_fts") <= F.col("lockout_ts")))
+    return (joined.groupBy("lockout_host", "lockout_record_id", "lockout_ts", "account", "src_ip")
+                  .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("_fhost").alias("hosts"),
+                       F.min("_fts").alias("first_failure"), F.max("_fts").alias("last_failure")))

@@ -264,3 +264,13 @@ def explicit_credential_edges(events: DataFrame) -> DataFrame:
                       normalize.account("target_user").alias("used_account"),
                       F.when(~F.col("target_server").isin("", "-"), F.col("target_server")).alias("target_server"))
              .agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def account_activity(events: DataFrame) -> DataFrame:
+    """Per host and account: first and last successful logon, logons, sources and logon types."""
+    logons = ev.normalized(events.where(F.col("event_code") == catalogue.LOGON), ["logon_type"])
+    return (logons.where(F.col("account").isNotNull())
+                  .groupBy("host", "account")
+                  .agg(F.count(F.lit(1)).alias("logons"), F.min("ts").alias("first_logon"),
+                       F.max("ts").alias("last_logon"), F.count_distinct("src_ip").alias("sources"),
+                       F.count_distinct("logon_type").alias("logon_types")))

@@ -150,3 +150,8 @@ def explicit_credential_edges(spark: SparkSession, root: str) -> DataFrame:
 def stats_by_day_utc(spark: SparkSession, root: str) -> DataFrame:
     """Events per UTC calendar day and event ID."""
     return stats.stats_by_time(Tables(spark, root).auth_events, "day", "UTC")
+
+
+def account_activity(spark: SparkSession, root: str) -> DataFrame:
+    """First and last successful logon, sources and logon types per account and host."""
+    return stats.account_activity(Tables(spark, root).auth_events)

@@ -129,3 +129,8 @@ def executive_summary(spark: SparkSession, root: str) -> DataFrame:
 def case_findings(spark: SparkSession, root: str) -> DataFrame:
     """Findings per case, rule and severity over each case's hosts."""
     return stats.case_findings(Tables(spark, root).cases, findings(spark, root))
+
+
+def lockout_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Source addresses of the failed logons in the half hour before each lockout."""
+    return context.lockout_sources(Tables(spark, root).auth_events)
