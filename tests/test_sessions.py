@@ -184,3 +184,14 @@ def test_numbering_is_consecutive_across_slices(spark):
     assert [g[0] for g in got] == list(range(1, 501))
     assert [g[1:] for g in got] == sorted(g[1:] for g in got)
     assert numbered.agg(F.countDistinct("position")).first()[0] == 500
+
+
+def test_time_buckets_follow_the_zone_wall_clock(spark):
+    from datetime import datetime, timezone
+    # 03:30 UTC on 8 March is still 7 March in New York; after the spring change 04:30 UTC is 00:30.
+    rows = [event(1, datetime(2026, 3, 8, 3, 30, tzinfo=timezone.utc), 4624),
+            event(2, datetime(2026, 3, 9, 4, 30, tzinfo=timezone.utc), 4624),
+            event(3, datetime(2026, 3, 9, 3, 30, tzinfo=timezone.utc), 4624)]
+    out = sorted((r.bucket.isoformat(), r.events) for r in
+                 stats.stats_by_time(events_df(spark, rows), "day", "America/New_York").collect())
+    assert out == [("2026-03-07T00:00:00", 1), ("2026-03-08T00:00:00", 1), ("2026-03-09T00:00:00", 1)]
