@@ -36,10 +36,10 @@ def source_targets(sizes: DataFrame, share: float = 1.0, max_epochs: float = 2.0
     order = Window.orderBy(F.col("_cap") / F.col("_weight"), F.col("source").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    weighed = (sizes.withColumn("_cap", cap.cast("double")).withColumn("_weight", F.col("weight").cast("double")))
+    weighed = (sizes.withColumn("_cap", cap.cast("double")).withColumn("_weight", F.col("weight").cast("double"))
+               .withColumn("_goal", F.sum("source_size").over(everything) * F.lit(float(share))))
     active = weighed.where("_weight > 0")
     levels = (active
-              .withColumn("_goal", F.sum("source_size").over(everything) * F.lit(float(share)))
               .withColumn("_level", (F.col("_goal") - F.coalesce(F.sum("_cap").over(before), F.lit(0.0)))
                           / (F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0))))
               # The first source that stays below its cap sets the level for all after it.

@@ -117,4 +117,5 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str, positions: DataFrame, end_id: int) -> DataFrame:
     """(doc_id, n_tokens) for the token files in ``folder``; ``positions`` has (doc_id, file, position)."""
     counts = count_tokens(token_blocks(spark, folder), end_id).withColumn("file", F.substring_index("path", "/", -1))
-    return positions.join(counts, ["file", "position"]).select("doc_id", "n_tokens")
+    # A few bytes per document, but as many rows as documents: never broadcast.
+    return positions.hint("merge").join(counts, ["file", "position"]).select("doc_id", "n_tokens")

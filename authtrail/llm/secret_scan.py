@@ -64,7 +64,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) ->
               .select("value", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("value_part")))
     judged = held.join(shared, (F.col("at.value") == F.col("value")) & (F.col("part") == F.col("value_part")), "left")
     live = F.col("value").isNull()
-    span = F.when((F.col("at.kind") < len(BASE_KINDS)) | live, F.struct(
+    span = F.when(F.col("at").isNotNull() & ((F.col("at.kind") < len(BASE_KINDS)) | live), F.struct(
         "at.start", "at.kind", "at.end", "at.value_start", live.alias("live")))
     return judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
