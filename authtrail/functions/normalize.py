@@ -33,7 +33,7 @@ def host(c: Column | str) -> Column:
 def address(c: Column | str) -> Column:
     """Source address with an IPv4-mapped '::ffff:' prefix removed; '-' and '' become null."""
     v = _col(c)
-    v = F.when(v.startswith("::ffff:"), F.substring(v, 8, 1 << 20)).otherwise(v)
+    v = F.when(v.startswith("::ffff:"), F.substr(v, F.lit(8))).otherwise(v)
     return F.when(~v.isin(*EMPTY_MARKERS), v)
 
 
@@ -44,7 +44,7 @@ def logon_id(c: Column | str) -> Column:
     hexadecimal are kept trimmed and lower-cased; '-' and '' become null.
     """
     v = F.lower(F.btrim(_col(c), F.lit(EDGE_SPACE)))
-    digits = F.regexp_replace(F.substring(v, 3, 1 << 20), "^0+", "")
+    digits = F.regexp_replace(F.substr(v, F.lit(3)), "^0+", "")
     canonical = F.concat(F.lit("0x"), F.when(digits == "", F.lit("0")).otherwise(digits))
     return (F.when(v.isin(*EMPTY_MARKERS), F.lit(None).cast("string"))
             .when(v.rlike("^0x[0-9a-f]+$"), canonical)

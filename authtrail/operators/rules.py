@@ -87,10 +87,11 @@ def privileged_accounts(privileged: DataFrame | None, builtin=DEFAULT.builtin_pr
     fleet = None
     per_host = None
     if privileged is not None:
+        # Only a missing host means the whole fleet; a blank one names no host.
         norm = privileged.select(normalize.account("account").alias("account"),
-                                 normalize.host("host").alias("host"))
-        fleet = norm.where(F.col("host").isNull() & F.col("account").isNotNull()).select("account")
-        per_host = norm.where(F.col("host").isNotNull() & F.col("account").isNotNull()).distinct()
+                                 normalize.host("host").alias("host"), F.col("host").isNull().alias("_fleet"))
+        fleet = norm.where(F.col("_fleet") & F.col("account").isNotNull()).select("account")
+        per_host = norm.where(F.col("host").isNotNull() & F.col("account").isNotNull()).select("account", "host").distinct()
     if spark_session is not None:
         extra = spark_session.createDataFrame(rows, "account string")
         fleet = extra if fleet is None else fleet.unionByName(extra)

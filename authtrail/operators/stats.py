@@ -123,17 +123,18 @@ def stats_by_day_host(events: DataFrame, host_zones: DataFrame | None) -> DataFr
     )
 
 
-def approx_distinct_by_host_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact events and HyperLogLog++ estimates of distinct accounts and sources per host and day.
+def approx_distinct_by_host_day(events: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Exact events and HyperLogLog estimates of distinct accounts and sources per host and day.
 
-    Each estimate has relative standard deviation ``rsd``; sketches merge map-side, so a
-    busy host-day costs a fixed-size state, never a set of its values.
+    A sketch of 2**``log_buckets`` buckets errs by under 1% on average and is exact for small
+    groups, which it keeps as short lists. Sketches merge map-side, so a busy host-day costs a
+    fixed-size state, never a set of its values.
     """
     u = ev.normalized(events)
     return u.groupBy("host", timefmt.utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("account", rsd).cast("double").alias("accounts_est"),
-        F.approx_count_distinct("src_ip", rsd).cast("double").alias("sources_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("account", log_buckets)).cast("double").alias("accounts_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("src_ip", log_buckets)).cast("double").alias("sources_est"),
     )
 
 

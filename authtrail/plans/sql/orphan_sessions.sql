@@ -21,8 +21,8 @@ firstoff AS (
          CASE WHEN f.off_ts IS NOT NULL THEN 'closed' ELSE 'no_logoff' END AS status
   FROM logons l LEFT JOIN firstoff f ON l.host = f.host AND l.lid = f.lid AND l.s = f.s
   UNION ALL
-  SELECT host, lid, first_account, NULL, NULL, NULL, off_ts, off_code, NULL, 'no_logon'
-  FROM firstoff WHERE s = 0
+  SELECT host, lid, account, NULL, NULL, NULL, ts, event_code, NULL, 'no_logon'
+  FROM k WHERE s = 0 AND event_code <> 4624
   UNION ALL
   SELECT host, NULL, account,
          CASE WHEN event_code = 4624 THEN logon_type END, CASE WHEN event_code = 4624 THEN src_ip END,

@@ -47,6 +47,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = _LOCAL_ROOTS.get(id(spark.sparkContext))
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="authtrail-")
         _LOCAL_ROOTS[id(spark.sparkContext)] = root
     if spark.sparkContext.getCheckpointDir() is None:

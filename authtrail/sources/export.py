@@ -34,6 +34,7 @@ def export_csv(events: DataFrame, path: str) -> None:
     """Write the events as CSV with a header; fields are quoted wherever CSV requires."""
     (export_rows(events).write.mode("errorifexists")
         .option("header", "true").option("escape", '"').option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 

@@ -35,8 +35,10 @@ EVENT_XML_SCHEMA = T.StructType([
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
 
-# The record must be an Event element, optionally after an XML declaration.
-EVENT_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?<Event[\s>/]"
+# The whole text must be one Event element. A declaration and comments may precede it, comments may
+# follow it. The atomic groups stop at the first closing tag, so nothing can hide behind a second one.
+COMMENTS = r"(?:\s*+<!--(?>.*?-->))*+\s*+"
+EVENT_ROOT = (r"(?s)^\s*+(?:<\?xml(?>.*?\?>))?" + COMMENTS + r"<Event(?=[\s>/])(?>.*?</Event\s*>)" + COMMENTS + "$")
 
 # Payload fields that feed the typed columns, by event ID.
 TARGET_USER_FIELD = {4672: "SubjectUserName", 4778: "AccountName", 4779: "AccountName"}
@@ -62,23 +64,13 @@ def _by_code(code: Column, fields: dict[int, str], data: Column) -> Column:
     return out
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound: give it at least one task per core.
-
-    Large inputs already arrive in many file splits and pass through untouched; only an
-    input with fewer partitions than the cluster's cores is redistributed.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
-
-
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Every raw record with its parsed columns and ``_ok``: whether it parsed.
 
     The parse sits in a one-element ``explode`` so that filters on its result cannot be
     pushed beneath it, which would inline and repeat ``from_xml`` once per reference.
     """
-    parsed = spread(raw).withColumn(
+    parsed = raw.withColumn(
         "_x", F.explode(F.array(F.from_xml(F.col("xml"), EVENT_XML_SCHEMA, XML_OPTIONS))))
     entries = _first_wins(F.col("_x.EventData.Data"))
     data = F.map_from_entries(F.transform(entries, lambda e: F.struct(

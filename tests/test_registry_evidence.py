@@ -149,15 +149,17 @@ def test_catalogue_of_a_folder_tree(spark):
     assert out["readme.txt"].artifact is None
 
 
-def test_reports_escape_hostile_names_and_state_truncation(spark):
+def test_report_parts_hold_every_row_and_escape_hostile_names(spark):
     # Made-up hostile account name for the test.
     rows = [("C-1", "wks1", "findings", 5, f"k{i:03d}", ["account"], ["<script>alert(1)</script>"]) for i in range(5)]
     rows.append(("C-1", "wks1", "case", 1, "", ["case number"], ["C-1"]))
     sections = spark.createDataFrame(rows, "case_number string, host string, section string, section_order int, "
                                            "sort_key string, header array<string>, cells array<string>")
-    html = report.render_reports(sections, max_rows=3).first().html
+    parts = report.render_reports(sections, rows_per_part=3).orderBy("part").collect()
+    html = parts[0].html
+    assert [(p.part, p.html.count("&lt;script&gt;")) for p in parts] == [(1, 3), (2, 2)]
     assert "<script>" not in html and "&lt;script&gt;" in html
-    assert "Showing 3 of 5 rows." in html
+    assert "Continued from row 4." in parts[1].html
     assert html.index("<h2>case</h2>") < html.index("<h2>findings</h2>")
 
 

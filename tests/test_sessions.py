@@ -49,12 +49,13 @@ def test_null_logon_id_is_its_own_orphan(spark):
     assert sessions_of(spark, rows) == [("no_logoff", None, None, None), ("no_logon", None, 4634, None)]
 
 
-def test_leading_logoffs_give_one_orphan(spark):
-    # A session whose logon fell before the collected span: its double logoff is one orphan.
+def test_each_leading_logoff_is_an_orphan(spark):
+    # No session is open before the first logon, so both logoffs are reported.
     rows = [event(1, at(0), 4647, logon_id="0x1", target_user="Ann"), event(2, at(1), 4634, logon_id="0x1"),
             event(3, at(2), 4624, logon_id="0x1")]
-    assert sessions_of(spark, rows) == [("no_logoff", "0x1", None, None), ("no_logon", "0x1", 4647, None)]
-    out = ss.correlate_sessions(events_df(spark, rows)).where("status = 'no_logon'").first()
+    assert sessions_of(spark, rows) == [("no_logoff", "0x1", None, None), ("no_logon", "0x1", 4634, None),
+                                        ("no_logon", "0x1", 4647, None)]
+    out = ss.correlate_sessions(events_df(spark, rows)).where("status = 'no_logon' and logoff_code = 4647").first()
     assert out.account == "ann" and out.logon_ts is None and out.logon_type is None
 
 
@@ -107,7 +108,6 @@ def _replay(spec):
                 state = "absorbing"
             elif state == "none":
                 out.append("no_logon")
-                state = "absorbing"
         if state == "open":
             out.append("no_logoff")
     return out
