@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authtrail.functions import catalogue, normalize, timefmt
+from authtrail.functions.timefmt import floor_div
+from authtrail.sources.scratch import stash
 from authtrail.sources.tables import EVENT_COLUMNS
 
 # An event is identified by these columns; copies from overlapping acquisitions share them.
@@ -114,13 +116,12 @@ def _instant(value: datetime | str | None):
     return datetime.fromisoformat(value.replace("Z", "+00:00"))
 
 
-def filter_events(events: DataFrame, users: Sequence[str] | None = None,
-                  codes: Sequence[int] | None = None, logon_types: Sequence[int] | None = None,
-                  start: datetime | str | None = None, end: datetime | str | None = None) -> DataFrame:
+def matches(users: Sequence[str] | None = None, codes: Sequence[int] | None = None,
+            logon_types: Sequence[int] | None = None, start: datetime | str | None = None,
+            end: datetime | str | None = None) -> Column:
     """AND of optional filters; a null argument is no filter and an empty list matches nothing.
 
-    Users compare normalised on both sides. The time range is [start, end). Plain column
-    predicates, so code, logon-type and time filters reach the Parquet scan.
+    Users compare normalised on both sides. The time range is [start, end).
     """
     cond = F.lit(True)
     if users is not None:
@@ -135,7 +136,15 @@ def filter_events(events: DataFrame, users: Sequence[str] | None = None,
         cond = cond & (F.col("ts") >= F.lit(lo))
     if hi is not None:
         cond = cond & (F.col("ts") < F.lit(hi))
-    return events.where(cond).select(*EVENT_COLUMNS)
+    return cond
+
+
+def filter_events(events: DataFrame, **filters) -> DataFrame:
+    """Stored rows that pass the filters of :func:`matches`.
+
+    Plain column predicates, so code, logon-type and time filters reach the Parquet scan.
+    """
+    return events.where(matches(**filters)).select(*EVENT_COLUMNS)
 
 
 # Payload fields the report's event table shows, as (field name, column name).
@@ -171,33 +180,23 @@ def acquisition_overlap(events: DataFrame) -> DataFrame:
                        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
-def number_in_order(df: DataFrame, order: Sequence[str], out: str = "position",
-                    slices: int | None = None) -> DataFrame:
-    """Number rows 1..n in a global order without funnelling them through one task.
+NUMBERING_SLICE_US = 60 * timefmt.US_PER_SECOND
+
+
+def number_in_order(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), out: str = "position",
+                    slice_us: int = NUMBERING_SLICE_US) -> DataFrame:
+    """Number rows 1..n by ``order``, whose first column is a timestamp, per value of ``by``.
 
-    The first order column (a timestamp or number) is cut into ``slices`` contiguous
-    ranges at approximate percentiles computed once; rows are numbered within each slice,
-    and each slice's start is the cumulative count of the slices before it (one small row
-    per slice). Slices come from an expression, not from partition IDs, so every branch
-    of the plan assigns a row to the same slice however often it is recomputed.
+    Rows are numbered within slices of time, and each slice starts at the count of those before it.
+    Only that count, one row per slice, is ever in one task. The rows are stored first, since both
+    the numbering and the counts read them.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lead = F.col(order[0])
-    key = F.unix_micros(lead) if dict(df.dtypes)[order[0]].startswith("timestamp") else lead.cast("double")
-    keyed = df.withColumn("_key", key)
-    cuts = keyed.agg(F.percentile_approx("_key", [i / n for i in range(1, n)], 10_000)).first()[0] or []
-    bounds = sorted(set(c for c in cuts if c is not None))
-    slice_of = F.lit(0)
-    for b in bounds:
-        slice_of = slice_of + F.when(F.col("_key") > F.lit(b), 1).otherwise(0)
-    sliced = keyed.withColumn("_slice", slice_of)
-    cols = [F.col(c) for c in order]
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*cols)))
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select("_slice", (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_start"))
-    # One row per slice: bounded by the number of slices, so safe to broadcast.
-    return (local.join(F.broadcast(starts), "_slice")
-                 .withColumn(out, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("bigint"))
-                 .drop("_slice", "_local", "_start", "_key"))
+    slice_of = F.coalesce(floor_div(F.unix_micros(order[0]), slice_us), F.lit(-(1 << 62)))  # nulls first, as in a sort
+    rows = stash(df.withColumn("_slice", slice_of), "numbered-rows")
+    key = [*by, "_slice"]
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).select(
+        *key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return (rows.withColumn("_local", within).join(starts, key)
+            .withColumn(out, F.col("_start") + F.col("_local")).drop("_slice", "_local", "_start"))

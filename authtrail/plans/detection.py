@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from authtrail.config import DEFAULT
-from authtrail.operators import context, rules, stats
+from authtrail.operators import context, coverage, episodes, rules, stats
+from authtrail.plans import ingest
 from authtrail.plans.io import write_and_read
 from authtrail.sources.tables import Tables
 
@@ -83,15 +84,16 @@ def repeated_unlock(spark: SparkSession, root: str) -> DataFrame:
     return rules.repeated_unlock(_prepared(spark, root, [4801]))
 
 
-def findings(spark: SparkSession, root: str) -> DataFrame:
-    """All nine rules with default settings.
+def findings(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
+    """All nine rules with default settings, over ``events`` or else the stored event table.
 
     The events the rules read are de-duplicated once and stored as a table under the
     scratch root; every rule then scans that table.
     """
     t = Tables(spark, root)
-    prepared = write_and_read(rules.prepare_events(t.auth_events, rules.ALL_RULE_CODES), spark, "rule-input")
-    return rules.detect_all(t.auth_events, t.privileged, t.known, DEFAULT, prepared=prepared)
+    events = t.auth_events if events is None else events
+    prepared = write_and_read(rules.prepare_events(events, rules.ALL_RULE_CODES), spark, "rule-input")
+    return rules.detect_all(events, t.privileged, t.known, DEFAULT, prepared=prepared)
 
 
 def detect_all(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +123,23 @@ def finding_context(spark: SparkSession, root: str) -> DataFrame:
     return context.finding_context(findings(spark, root), Tables(spark, root).auth_events)
 
 
+def finding_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Findings grouped into episodes per host and account, with every event around them once."""
+    return episodes.finding_episodes(detect_all(spark, root), Tables(spark, root).auth_events)
+
+
+def brute_force_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each password-guessing attack on an account, and whether it got in or was locked out."""
+    prepared = write_and_read(_prepared(spark, root, [4624, 4625, 4740]), spark, "attack-events")
+    found = write_and_read(rules.brute_force(prepared.where("event_code = 4625"), 5, 300, by="account"), spark, "attacks")
+    return episodes.brute_force_outcomes(prepared, found, window_s=300)
+
+
+def new_evidence_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Findings that appear, change or vanish once newly collected records are merged in."""
+    return coverage.changed_findings(findings(spark, root), findings(spark, root, ingest.merged_events(spark, root)))
+
+
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     """Plain-language summary of findings per rule and severity."""
     return stats.executive_summary(findings(spark, root))

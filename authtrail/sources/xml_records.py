@@ -7,7 +7,7 @@ are set aside for quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,14 +72,19 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.withColumn(
         "_x", F.explode(F.array(F.from_xml(F.col("xml"), EVENT_XML_SCHEMA, XML_OPTIONS))))
+    readable = F.col("error").isNull() & F.col("xml").isNotNull() & F.col("xml").rlike(EVENT_ROOT)
+    return _event_columns(parsed, readable)
+
+
+def _event_columns(parsed: DataFrame, readable: Column) -> DataFrame:
+    """Add the event's columns, taken from its parsed element ``_x``, and ``_ok``."""
     entries = _first_wins(F.col("_x.EventData.Data"))
     data = F.map_from_entries(F.transform(entries, lambda e: F.struct(
         e["_Name"].alias("key"), F.coalesce(e["_VALUE"], F.lit("")).alias("value"))))
     code = F.col("_x.System.EventID").try_cast("int")
     record_id = F.col("_x.System.EventRecordID").try_cast("bigint")
     ts = F.try_to_timestamp(F.col("_x.System.TimeCreated._SystemTime"))
-    ok = (F.col("error").isNull() & F.col("xml").isNotNull() & F.col("xml").rlike(EVENT_ROOT)
-          & F.col(f"_x.{CORRUPT}").isNull() & code.isNotNull() & record_id.isNotNull() & ts.isNotNull())
+    ok = (readable & F.col(f"_x.{CORRUPT}").isNull() & code.isNotNull() & record_id.isNotNull() & ts.isNotNull())
     return (parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
                   .withColumn("event_data", F.when(F.col("_ok"), data))
                   .withColumn("event_code", code)
@@ -125,6 +130,19 @@ def parse_events(raw: DataFrame) -> DataFrame:
     return typed_events(parse_raw(raw))
 
 
+def read_exported_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events from exported XML files, with many Event elements each.
+
+    The files lie in ``<folder>/host=<host>/acquisition=<acquisition>``, which gives those two columns.
+    Elements without a readable event ID, record number or time are left out.
+    """
+    places = [T.StructField(name, _S) for name in ("host", "acquisition")]
+    records = (spark.read.schema(T.StructType([*EVENT_XML_SCHEMA.fields, *places]))
+               .options(**XML_OPTIONS, rowTag="Event").xml(folder))
+    elements = records.select("host", "acquisition", F.struct(*EVENT_XML_SCHEMA.fieldNames()).alias("_x"))
+    return typed_events(_event_columns(elements, F.lit(True)))
+
+
 def split_errors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good events, quarantined records) from one parse of the raw records."""
     parsed = parse_raw(raw)

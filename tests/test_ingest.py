@@ -126,6 +126,50 @@ def test_snapshots_refuse_to_overwrite(spark, small_root):
     assert not [n for n in os.listdir(folder) if n.startswith("_staging")]
 
 
+@pytest.mark.parametrize("merge", [False, True])
+def test_a_run_stopped_before_publishing_leaves_no_trace_and_can_be_repeated(spark, small_root, monkeypatch, merge):
+    folder = tempfile.mkdtemp(prefix="stop-", dir=os.environ.get("TMPDIR", "/tmp"))
+    t = Tables(spark, small_root)
+    if merge:
+        store.create_store(t.auth_events, f"{folder}/s")
+        before = store.read_store(spark, f"{folder}/s").count()
+
+    def run():
+        if merge:
+            return store.upsert_store(spark, f"{folder}/s", t.raw_records, f"{folder}/q")
+        return store.write_snapshots(t.auth_events, f"{folder}/s")
+
+    def stop(spark, staging, final):
+        if final.endswith("/q"):
+            return publish(spark, staging, final)
+        raise KeyboardInterrupt
+
+    publish = store.publish
+    monkeypatch.setattr(store, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        run()
+    if merge:
+        assert store.read_store(spark, f"{folder}/s").count() == before
+    monkeypatch.setattr(store, "publish", publish)
+    after = run()
+    assert after.count() > before if merge else after.agg(F.sum("rows")).first()[0] == t.auth_events.count()
+
+
+def test_exported_files_give_the_records_with_their_text_whole(spark):
+    # Made-up export for the test: two records in one file, one of them indented, with awkward text.
+    folder = tempfile.mkdtemp(prefix="export-", dir=os.environ.get("TMPDIR", "/tmp"))
+    rows = [event(1, at(0), 4625, target_user=" A<b>&\u00fc\n x ", event_data={"TargetUserName": " A<b>&\u00fc\n x ", "Empty": ""}),
+            event(2, at(1), 4625, event_data={"TargetUserName": "eve", "IpAddress": "::ffff:10.0.0.7"})]
+    stored = events_df(spark, rows).orderBy("record_id").collect()
+    place = f"{folder}/host=0042/acquisition=20261001_000000"
+    os.makedirs(place)
+    with open(f"{place}/Security.xml", "w", encoding="utf-8") as out:
+        out.write("<?xml version='1.0' encoding='UTF-8'?>\n<Events>" + to_xml(stored[0]) + "\n" + to_xml(stored[1], indent=True) + "</Events>")
+    first, second = xml_records.read_exported_events(spark, folder).orderBy("record_id").collect()
+    assert (first.host, first.acquisition, first.event_data) == ("0042", "20261001_000000", rows[0]["event_data"])
+    assert (second.target_user, second.src_ip) == ("eve", "10.0.0.7")
+
+
 def test_csv_round_trip_of_awkward_text(spark):
     # Made-up names for the test: markup, a formula, commas, quotes and line breaks.
     names = ['=HYPERLINK("x")', 'a,b', 'say "hi"', 'two\nlines', '+1', '@x', '\tx', '-', '', None, 'plain']

@@ -179,7 +179,7 @@ def test_parse_keeps_first_of_repeated_field(spark):
 def test_numbering_is_consecutive_across_slices(spark):
     from pyspark.sql import functions as F
     rows = [event(i + 1, at(i // 3), 4624, host=f"h{i % 4}") for i in range(500)]
-    numbered = ev.number_in_order(events_df(spark, rows, partitions=5), ["ts", "host", "record_id"], slices=7)
+    numbered = ev.number_in_order(events_df(spark, rows, partitions=5), ["ts", "host", "record_id"], slice_us=7_000_000)
     got = [(r.position, r.ts, r.host, r.record_id) for r in numbered.orderBy("position").collect()]
     assert [g[0] for g in got] == list(range(1, 501))
     assert [g[1:] for g in got] == sorted(g[1:] for g in got)
