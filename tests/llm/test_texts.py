@@ -109,5 +109,6 @@ def test_sources_meet_their_targets(spark, make_docs, odd_rows):
     again = mix_sources(docs.repartition(7), share=1.3, seed=3)
     assert sorted(map(str, again.select("doc_id", "taken").collect())) == sorted(map(str, mixed.select("doc_id", "taken").collect()))
     copies = repeat_documents(mixed)
+    assert copies.where("n_chars != length(text)").count() == 0
     assert copies.select(F.sum(F.size(F.split("text", " ")))).first()[0] == mixed.agg(F.sum("taken")).first()[0]
     assert mix_sources(docs.limit(0)).count() == 0
