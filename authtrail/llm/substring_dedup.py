@@ -6,8 +6,9 @@ and overlapping windows merge into maximal removal spans.
 
 How it stays small and even at scale:
 
-* Each task drops windows that it has itself seen before, so a passage that a third of the
-  corpus shares sends one occurrence per block into the shuffle, not one per document.
+* Each task recognises windows that it has itself seen before. They are certain to be removed and
+  travel by document, so a passage that a third of the corpus shares sends one occurrence per
+  block to the task that compares it, not one per document.
 * Neighbouring windows travel together. A window is sent to the bucket of the smallest
   five-word hash inside it: equal windows always meet, and a run of neighbours needs one
   (doc_id, position) record and 8 bytes per window.
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authtrail.llm.words import span_hashes, text_blocks, window_hashes, word_spans
+from authtrail.llm.words import mix, span_hashes, text_blocks, window_hashes, word_spans
 
 NULL_ID = -(1 << 63)
 ANCHOR_WORDS = 5
@@ -91,7 +92,8 @@ def _pack(ids: np.ndarray, counts: np.ndarray, words: np.ndarray, window: int, b
           ) -> Iterator[pa.RecordBatch]:
     """One row per bucket with the first occurrence of each window in this block of documents.
 
-    Later occurrences inside the block are known to be removed; they travel as runs without hashes.
+    Later occurrences inside the block are known to be removed; they go to their document's bucket as
+    runs without hashes.
     """
     order = np.argsort(ids, kind="stable")
     begins = (np.cumsum(counts) - counts)[order]
@@ -113,15 +115,15 @@ def _pack(ids: np.ndarray, counts: np.ndarray, words: np.ndarray, window: int, b
     again = np.empty(len(at), dtype=bool)
     again[by_hash] = (ids[doc[by_hash]] != ids[doc[origin]]) | (position[by_hash] != position[origin])
 
-    # A run: neighbouring windows of one document with one anchor, all new or all seen before.
+    # A run: neighbouring windows of one document, all seen before or all new and with one anchor.
     cut = np.ones(len(at), dtype=bool)
-    cut[1:] = (doc[1:] != doc[:-1]) | (anchors[1:] != anchors[:-1]) | (again[1:] != again[:-1])
+    cut[1:] = (doc[1:] != doc[:-1]) | (again[1:] != again[:-1]) | (~again[1:] & (anchors[1:] != anchors[:-1]))
     first = np.flatnonzero(cut)
     runs = np.empty(len(first), dtype=RUN)
     runs["doc"], runs["start"] = ids[doc[first]], position[first]
     runs["length"] = length = np.diff(first, append=len(at))
-    bucket = (anchors[first] % np.uint64(buckets)).astype(np.int32)
     seen = again[first]
+    bucket = (np.where(seen, mix(runs["doc"]), anchors[first]) % np.uint64(buckets)).astype(np.int32)
 
     for rows, chosen in ((runs[seen], None), (runs[~seen], hashes)):
         which = bucket[seen] if chosen is None else bucket[~seen]
