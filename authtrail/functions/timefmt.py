@@ -26,9 +26,7 @@ def micros(ts: Column | str) -> Column:
 
 def floor_div(x: Column, n: int) -> Column:
     """Exact floor division of a bigint by a positive constant (no rounding through doubles)."""
-    multiple = x - F.pmod(x, F.lit(n))
-    exact = F.lit(1).cast("decimal(38,0)")
-    return (multiple.cast("decimal(38,0)") / (F.lit(n) * exact)).cast("bigint")
+    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
 
 
 def utc_date(ts: Column | str) -> Column:

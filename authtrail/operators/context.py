@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from authtrail.functions import normalize, timefmt
 from authtrail.operators import events as ev
 from authtrail.operators.joins import bucket_of, buckets_covering
+from authtrail.sources.scratch import stash
 
 
 def tag_techniques(findings: DataFrame, mapping: dict[str, str]) -> DataFrame:
@@ -64,21 +65,31 @@ def lockout_sources(events: DataFrame, lookback_s: int = LOCKOUT_LOOKBACK_S) ->
     ``lookback_s`` seconds before it, per source address.
 
     Failures are matched across hosts (a domain controller records the lockout, member
-    servers the failures) with the same bucketed range join as the finding context.
+    servers the failures). An account under attack has many of both, so its failures are
+    counted per minute first. A lockout then meets those counts, and single failures only in
+    the two minutes that its window cuts.
     """
-    width = max(lookback_s * timefmt.US_PER_SECOND, 1)
+    look_us, minute = lookback_s * timefmt.US_PER_SECOND, 60 * timefmt.US_PER_SECOND
     u = ev.unique_events(events.where(F.col("event_code").isin(4740, 4625)), ["event_code", "target_user", "src_ip"])
-    u = u.withColumn("account", normalize.account("target_user")).where(F.col("account").isNotNull())
+    u = stash(u.select("host", "record_id", "ts", "event_code", normalize.account("target_user").alias("account"),
+                       normalize.address("src_ip").alias("src_ip")).where(F.col("account").isNotNull()), "lockout-events")
+    lockout = ["lockout_host", "lockout_record_id", "lockout_ts", "account"]
+    end = F.unix_micros("lockout_ts")
+    first, last = bucket_of(end - F.lit(look_us), minute), bucket_of(end, minute)
     lockouts = u.where(F.col("event_code") == 4740).select(
         F.col("host").alias("lockout_host"), F.col("record_id").alias("lockout_record_id"),
         F.col("ts").alias("lockout_ts"), "account")
-    lus = F.unix_micros("lockout_ts")
-    lockouts = lockouts.withColumn("_bucket", F.explode(buckets_covering(lus - F.lit(width), lus, width)))
+    inner = lockouts.where(last - first > 1).withColumn("_minute", F.explode(F.sequence(first + 1, last - 1)))
+    cut = lockouts.withColumn("_minute", F.explode(F.array_distinct(F.array(first, last))))
+
     failures = u.where(F.col("event_code") == 4625).select(
-        "account", F.col("ts").alias("_fts"), normalize.address("src_ip").alias("src_ip"), F.col("host").alias("_fhost"))
-    failures = failures.withColumn("_bucket", bucket_of(F.unix_micros("_fts"), width))
-    joined = lockouts.join(failures, ["account", "_bucket"]).where(
-        (F.unix_micros("_fts") >= lus - F.lit(width)) & (F.col("_fts") <= F.col("lockout_ts")))
-    return (joined.groupBy("lockout_host", "lockout_record_id", "lockout_ts", "account", "src_ip")
-                  .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("_fhost").alias("hosts"),
-                       F.min("_fts").alias("first_failure"), F.max("_fts").alias("last_failure")))
+        "account", "src_ip", F.col("host").alias("_host"), F.col("ts").alias("_first"), F.col("ts").alias("_last"),
+        F.lit(1).cast("bigint").alias("_failures"), bucket_of(F.unix_micros("ts"), minute).alias("_minute"))
+    per_minute = failures.groupBy("account", "src_ip", "_host", "_minute").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_failures").alias("_failures"))
+    at_edges = cut.join(failures, ["account", "_minute"]).where(
+        F.unix_micros("_first").between(end - F.lit(look_us), end))
+    return (inner.join(per_minute, ["account", "_minute"]).unionByName(at_edges)
+                 .groupBy(*lockout, "src_ip")
+                 .agg(F.sum("_failures").alias("failures"), F.count_distinct("_host").alias("hosts"),
+                      F.min("_first").alias("first_failure"), F.max("_last").alias("last_failure")))

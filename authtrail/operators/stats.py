@@ -171,12 +171,13 @@ def approx_top_failing_accounts(events: DataFrame, support: float = 0.0075) -> D
                        .select("account", "failures_est"))
 
 
-def executive_summary(findings: DataFrame) -> DataFrame:
-    """Per rule and severity: counts, span and one plain sentence with the same numbers."""
-    agg = findings.groupBy("rule", "severity").agg(
+def executive_summary(findings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per rule and severity, and per ``by``: counts, span and one plain sentence with the same numbers."""
+    hosts = F.lit(1).cast("bigint") if "host" in by else F.count_distinct("host")
+    agg = findings.groupBy(*by, "rule", "severity").agg(
         F.count(F.lit(1)).alias("findings"),
         F.count_distinct("account").alias("accounts"),
-        F.count_distinct("host").alias("hosts"),
+        hosts.alias("hosts"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
     )
     readable = F.regexp_replace(F.col("rule"), "_", " ")
@@ -186,7 +187,7 @@ def executive_summary(findings: DataFrame) -> DataFrame:
         readable, F.lower("severity"), F.col("findings"), F.col("accounts"), F.col("hosts"),
         F.date_format(timefmt.utc_wallclock("first_ts"), "yyyy-MM-dd HH:mm:ss"),
         F.date_format(timefmt.utc_wallclock("last_ts"), "yyyy-MM-dd HH:mm:ss"))
-    return agg.select("rule", "severity", "findings", "accounts", "hosts", "first_ts", "last_ts",
+    return agg.select(*by, "rule", "severity", "findings", "accounts", "hosts", "first_ts", "last_ts",
                       sentence.alias("sentence"))
 
 

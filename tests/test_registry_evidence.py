@@ -165,10 +165,16 @@ def test_report_parts_hold_every_row_and_escape_hostile_names(spark):
 
 def test_report_sections_cover_every_case_host(spark, small_root):
     from authtrail.plans.report import case_report_tables
-    out = case_report_tables(spark, small_root)
+    out = case_report_tables(spark, small_root).cache()
     sections = {r.section for r in out.select("section").distinct().collect()}
     assert {"case", "summary", "statistics", "sessions", "findings", "events", "timeline", "appendix"} <= sections
     assert out.where(F.col("section") == "case").count() >= 1
+    events = out.where("section = 'events'").select(F.map_from_arrays("header", "cells").alias("cell"))
+    assert events.where("cell['local time'] != left(cell['time'], 19)").count() > 0
+    assert events.where("cell['around findings of'] like '%, episode %'").count() > 0
+    per_host = out.where("section = 'events'").groupBy("case_number", "host").count().collect()
+    stated = {(r.case_number, r.host): r.cells[2] for r in out.where("section = 'summary' and cells[0] = 'recorded events'").collect()}
+    assert stated == {(r.case_number, r.host): str(r["count"]) for r in per_host}
 
 
 def test_missing_artifacts_for_hosts_never_collected(spark):
