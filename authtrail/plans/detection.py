@@ -10,6 +10,7 @@ from authtrail.config import DEFAULT
 from authtrail.operators import context, coverage, episodes, rules, stats
 from authtrail.plans import ingest
 from authtrail.plans.io import write_and_read
+from authtrail.sources.scratch import dropping_scratch
 from authtrail.sources.tables import Tables
 
 
@@ -98,7 +99,8 @@ def findings(spark: SparkSession, root: str, events: DataFrame | None = None) ->
 
 def detect_all(spark: SparkSession, root: str) -> DataFrame:
     """Whole detection job: writes the findings table once and returns it read back."""
-    return write_and_read(findings(spark, root), spark, "findings")
+    with dropping_scratch(spark):
+        return write_and_read(findings(spark, root), spark, "findings", keep=True)
 
 
 # The caller's mapping of rules to attack-technique identifiers.

@@ -62,3 +62,9 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/authtrail/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop objects, for whatever storage the path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

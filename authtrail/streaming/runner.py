@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from authtrail.sources.store import _fs, path_exists
+from authtrail.session import hadoop_path
+from authtrail.sources.store import path_exists
 from authtrail.sources.tables import AUTH_EVENTS
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -29,7 +30,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def source_glob(spark: SparkSession, path: str) -> str:
     """A file stream needs a folder or a glob; a single Parquet file becomes a glob of itself."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -71,8 +72,8 @@ class BatchSink:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        fs, src = _fs(self.spark, staging)
-        _, dst = _fs(self.spark, final)
+        fs, src = hadoop_path(self.spark, staging)
+        _, dst = hadoop_path(self.spark, final)
         if not fs.rename(src, dst):
             # Another attempt of this batch published first; drop this run's own copy.
             fs.delete(src, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from authtrail.plans import analysis, detection, evidence, registry, report
@@ -55,3 +57,16 @@ def test_timeline_numbering_is_split_into_slices(spark, root):
     plan = plan_of(report.timeline(spark, root))
     assert "hashpartitioning(_slice" in plan
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_scratch_tables_are_dropped_but_results_stay(spark):
+    from authtrail.sources.scratch import dropping_scratch, stash
+
+    outside = stash(spark.range(3), "outside")
+    with dropping_scratch(spark):
+        inner = stash(spark.range(5), "inner")
+        result = stash(inner.where("id > 1"), "result", keep=True)
+        folder = inner.inputFiles()[0].removeprefix("file://").rpartition("/")[0]
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    assert (outside.count(), result.count()) == (3, 3)
