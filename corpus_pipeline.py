@@ -1,7 +1,8 @@
 """Turn raw documents into a training mix, in five stages.
 
 Each stage takes all that the one before kept. ``run`` writes every stage's result as Parquet to the
-cluster's shared folder and reads it back, so a lost executor never costs more than one stage.
+cluster's shared folder and reads it back, so a lost executor never costs more than one stage. A stage's own
+intermediate tables are dropped once its result is stored.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from authtrail.llm.queries import TOXIC_SCORE, cycle_weights, read_table
 from authtrail.llm.secret_scan import redact_secrets
 from authtrail.llm.simhash_dedup import drop_near_duplicates
 from authtrail.llm.toxicity import fit_toxicity, score_toxicity
-from authtrail.sources.scratch import stash
+from authtrail.sources.scratch import dropping_scratch, stash
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +53,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+        with dropping_scratch(spark):
+            docs = stash(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}", keep=True)
     return docs
