@@ -12,6 +12,9 @@ How it stays small and even at scale:
 * Neighbouring windows travel together. A window is sent to the bucket of the smallest
   five-word hash inside it: equal windows always meet, and a run of neighbours needs one
   (doc_id, position) record and 8 bytes per window.
+* Where many documents share a short line among different neighbours, all their windows around it have one
+  smallest hash. A first pass counts windows by that hash, and the crowded ones travel by their own hash
+  instead: equal windows still meet, and the others spread over all buckets.
 * A reducing task handles one bucket at a time.
 
 Rows: doc_id identifies a document. Null texts have no words. A repeated row is the same
@@ -33,6 +36,10 @@ from authtrail.llm.words import mix, span_hashes, text_blocks, window_hashes, wo
 NULL_ID = -(1 << 63)
 ANCHOR_WORDS = 5
 BLOCK_WORDS = 1 << 20
+# Windows are counted in this many slots of smallest hashes. A slot is crowded above both limits.
+SLOTS = 1 << 16
+CROWDED_WINDOWS = 1 << 16
+CROWDED_TIMES_MEAN = 8
 RUN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("length", "<u4")])
 SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 
@@ -48,13 +55,21 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < ANCHOR_WORDS:
         raise ValueError(f"window must be at least {ANCHOR_WORDS} words")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = parts * 8
-    windows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        lambda batches: _bucket_windows(batches, window, buckets), BUCKET_SCHEMA)
-    return (windows.repartition(parts, "bucket").sortWithinPartitions("bucket")
+    return (windows_by_bucket(docs, window, parts * 8).repartition(parts, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(lambda batches: _later_occurrences(batches, window), SPAN_SCHEMA))
 
 
+def windows_by_bucket(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """(bucket, runs, hashes): every window, packed, in the bucket where all windows equal to it are."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    counted = (texts.mapInArrow(lambda batches: _count_windows(batches, window), "slot int, windows long")
+               .groupBy("slot").agg(F.sum("windows").alias("windows")).toArrow())
+    windows = np.zeros(SLOTS, dtype=np.int64)
+    windows[counted["slot"].to_numpy()] = counted["windows"].to_numpy()
+    crowded = windows > max(CROWDED_WINDOWS, CROWDED_TIMES_MEAN * windows.mean())
+    return texts.mapInArrow(lambda batches: _bucket_windows(batches, window, buckets, crowded), BUCKET_SCHEMA)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Every row of ``docs`` with n_words, n_removed and kept_text: the words left, joined by spaces.
 
@@ -71,7 +86,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                              f"{schema}, n_words long, n_removed long, kept_text string")
 
 
-def _bucket_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of whole documents: their ids, their numbers of words, and the hashes of all their words."""
     ids, counts, hashes, held = [], [], [], 0
     for batch in batches:
         doc_ids = batch.column("doc_id").fill_null(NULL_ID).to_numpy(zero_copy_only=False)
@@ -82,14 +98,45 @@ def _bucket_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int
             hashes.append(span_hashes(data, starts, ends))
             held += len(starts)
             if held >= BLOCK_WORDS:
-                yield from _pack(np.concatenate(ids), np.concatenate(counts), np.concatenate(hashes), window, buckets)
+                yield np.concatenate(ids), np.concatenate(counts), np.concatenate(hashes)
                 ids, counts, hashes, held = [], [], [], 0
     if held:
-        yield from _pack(np.concatenate(ids), np.concatenate(counts), np.concatenate(hashes), window, buckets)
+        yield np.concatenate(ids), np.concatenate(counts), np.concatenate(hashes)
+
+
+def _positions(counts: np.ndarray) -> np.ndarray:
+    """The position of each word in its document."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _anchors(words: np.ndarray, window: int) -> np.ndarray:
+    """The smallest five-word hash inside each window."""
+    return _sliding_min(window_hashes(words, ANCHOR_WORDS), window - ANCHOR_WORDS + 1)
+
+
+def _slots(anchors: np.ndarray) -> np.ndarray:
+    return (anchors % np.uint64(SLOTS)).astype(np.int32)
+
+
+def _count_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """How many windows this task has in each slot."""
+    total = np.zeros(SLOTS, dtype=np.int64)
+    for _, counts, words in _word_blocks(batches):
+        at = np.flatnonzero(_positions(counts) + window <= np.repeat(counts, counts))
+        if len(at):
+            total += np.bincount(_slots(_anchors(words, window)[at]), minlength=SLOTS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["slot", "windows"])
+
+
+def _bucket_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int, crowded: np.ndarray
+                    ) -> Iterator[pa.RecordBatch]:
+    for ids, counts, words in _word_blocks(batches):
+        yield from _pack(ids, counts, words, window, buckets, crowded)
 
 
-def _pack(ids: np.ndarray, counts: np.ndarray, words: np.ndarray, window: int, buckets: int
-          ) -> Iterator[pa.RecordBatch]:
+def _pack(ids: np.ndarray, counts: np.ndarray, words: np.ndarray, window: int, buckets: int,
+          crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per bucket with the first occurrence of each window in this block of documents.
 
     Later occurrences inside the block are known to be removed; they go to their document's bucket as
@@ -98,8 +145,7 @@ def _pack(ids: np.ndarray, counts: np.ndarray, words: np.ndarray, window: int, b
     order = np.argsort(ids, kind="stable")
     begins = (np.cumsum(counts) - counts)[order]
     ids, counts = ids[order], counts[order]
-    firsts = np.cumsum(counts) - counts
-    position = np.arange(len(words)) - np.repeat(firsts, counts)
+    position = _positions(counts)
     words = words[np.repeat(begins, counts) + position]
     doc = np.repeat(np.arange(len(ids)), counts)
 
@@ -107,7 +153,8 @@ def _pack(ids: np.ndarray, counts: np.ndarray, words: np.ndarray, window: int, b
     if not len(at):
         return
     hashes = window_hashes(words, window)[at]
-    anchors = _sliding_min(window_hashes(words, ANCHOR_WORDS), window - ANCHOR_WORDS + 1)[at]
+    anchors = _anchors(words, window)[at]
+    anchors = np.where(crowded[_slots(anchors)], hashes, anchors)
     by_hash = np.argsort(hashes, kind="stable")
     doc, position = doc[at], position[at]
     head = np.append(True, hashes[by_hash[1:]] != hashes[by_hash[:-1]])
