@@ -1,7 +1,8 @@
 """Score texts for toxicity with a learned lexicon, misspellings included.
 
 The lexicon comes from labelled documents: word beginnings that are far more common in toxic texts.
-It is kept as a trie. To catch misspellings, a Levenshtein automaton (one edit) runs on the trie
+Those beginnings match exactly. The complete words that start with them, inflected forms included, are
+kept as a trie. To catch misspellings, a Levenshtein automaton (one edit) runs on the trie
 together with the word. Their combined states are worked out once and remembered, so a new
 word costs a few dictionary lookups and most words are dropped after two or three letters.
 
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.sources.scratch import stash
@@ -29,6 +30,7 @@ QUOTES = frozenset('"\u201c\u201d\u00ab\u00bb')
 CONTEXT_TOKENS = 12
 MIN_TERM, MAX_TERM = 4, 12
 MAX_TERMS = 2000
+MIN_TOXIC_TEXTS, MIN_RATE = 3, 12
 REMEMBERED_WORDS = 300_000
 FEATURES = 4
 # What a match is worth before any label is seen: bias, direct, misspelled, quoted.
@@ -38,7 +40,7 @@ PENALTY = np.array([0.01, 0.05, 1.0, 1.0])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """terms: word beginnings with their weights; whole: those that are complete words; weights: of the features."""
+    """terms: word beginnings with their weights; whole: complete words that start with one; weights: of the features."""
 
     terms: dict[str, float]
     whole: frozenset[str]
@@ -83,24 +85,28 @@ class Matcher:
             self.moves[key] = self._close(out)
         return self.moves[key]
 
-    def misspelled(self, word: str) -> str | None:
-        """A whole-word term one edit away from ``word``."""
+    def misspelled(self, word: str) -> set[str]:
+        """The complete toxic words one edit away from ``word``."""
         states = self.start
         for char in word:
             states = self._step(states, char)
             if not states:
-                return None
-        return max((self.ends[node] for node, _ in states if node in self.ends), key=lambda t: (self.terms[t], t), default=None)
+                return set()
+        return {self.ends[node] for node, _ in states if node in self.ends}
+
+    def weight(self, word: str) -> float | None:
+        """The highest weight of a term that ``word`` starts with."""
+        return max((self.terms[word[:n]] for n in range(MIN_TERM, min(len(word), MAX_TERM) + 1) if word[:n] in self.terms),
+                   default=None)
 
     def find(self, word: str) -> tuple[float, bool] | None:
         """(weight, exact) of the best match, or None."""
         if word in self.known:
             return self.known[word]
-        weight = max((self.terms[word[:n]] for n in range(MIN_TERM, min(len(word), MAX_TERM) + 1) if word[:n] in self.terms),
-                     default=None)
+        weight = self.weight(word)
         found = None if weight is None else (weight, True)
-        if found is None and len(word) >= MIN_TERM and (term := self.misspelled(word)):
-            found = (self.terms[term], False)
+        if found is None and len(word) >= MIN_TERM and (meant := self.misspelled(word)):
+            found = (max(map(self.weight, meant)), False)
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
         self.known[word] = found
@@ -140,7 +146,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
                                 .alias("word")).where(F.length("word") >= MIN_TERM)
                   .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")), "toxicity-words")
     terms = _toxic_beginnings(words, toxic, clean)
-    model = _choose_terms(terms)
+    chosen_terms = _choose_terms(terms)
+    model = ToxicityModel(chosen_terms, _toxic_words(chosen_terms, words, toxic, clean))
     model = _drop_ambiguous(model, words, clean, toxic)
     rows = sample.mapInArrow(lambda batches: _feature_rows(batches, model), "toxic int, features array<double>").collect()
     return ToxicityModel(model.terms, model.whole, _fit_weights(np.array([r.features for r in rows]), np.array([r.toxic for r in rows])))
@@ -157,56 +164,64 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return kept.mapInArrow(lambda batches: _score_rows(batches, model, names), schema)
 
 
+def _rate(toxic: int, clean: int) -> Column:
+    """How much more common something is in toxic texts than in clean ones."""
+    return (F.col("bad") + 0.5) / (F.col("good") + 0.5) * ((clean + 1) / (toxic + 1))
+
+
 def _toxic_beginnings(words: DataFrame, toxic: int, clean: int) -> list:
-    """Word beginnings with (bad, good, alone, rate) that chance does not explain.
+    """Word beginnings with (bad, good, rate) that chance does not explain.
 
     The evidence is the Chernoff bound on how likely so many of a beginning's uses would fall on
     toxic texts if it had nothing to do with them, set against the number of beginnings tried.
     """
     lengths = F.sequence(F.lit(MIN_TERM), F.least(F.length("word"), F.lit(MAX_TERM)))
     tried = (words.withColumn("n", F.explode(lengths)).groupBy(F.left("word", F.col("n")).alias("term"))
-             .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"),
-                  F.sum(F.when(F.length("word") == F.col("n"), F.col("bad")).otherwise(0)).alias("alone"))
-             .where(F.col("bad") >= 3))
+             .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+             .where(F.col("bad") >= MIN_TOXIC_TEXTS))
     tried = stash(tried, "toxicity-terms")
     base = toxic / (toxic + clean + 1)
     share = F.col("bad") / (F.col("bad") + F.col("good"))
     rest = F.when(F.col("good") == 0, F.lit(0.0)).otherwise(F.col("good") * F.log((1 - share) / F.lit(1 - base)))
     evidence = F.col("bad") * F.log(share / F.lit(base)) + rest
-    rate = (F.col("bad") + 0.5) / (F.col("good") + 0.5) * ((clean + 1) / (toxic + 1))
-    return (tried.withColumn("rate", rate).where((F.col("rate") >= 12) & (evidence >= math.log(20 * max(1, tried.count()))))
+    return (tried.withColumn("rate", _rate(toxic, clean)).where((F.col("rate") >= MIN_RATE) & (evidence >= math.log(20 * max(1, tried.count()))))
             .orderBy(F.desc("bad"), "term").limit(MAX_TERMS * 10).collect())
 
 
-def _choose_terms(rows: list) -> ToxicityModel:
+def _choose_terms(rows: list) -> dict[str, float]:
     """Shortest beginnings that are toxic, each lengthened while it keeps nearly all its matches."""
     by_term = {r.term: r for r in rows}
     children: dict[str, list[str]] = {}
     for term in by_term:
         children.setdefault(term[:-1], []).append(term)
-    terms, whole = {}, set()
+    terms = {}
     for term in sorted(t for t in by_term if t[:-1] not in by_term):
         while longer := [c for c in children.get(term, []) if by_term[c].bad >= 0.97 * by_term[term].bad]:
             term = longer[0]
         terms[term] = min(8.0, math.log(by_term[term].rate))
-        if by_term[term].alone >= 0.8 * by_term[term].bad:
-            whole.add(term)
     best = sorted(terms, key=lambda t: (-by_term[t].bad, t))[:MAX_TERMS]
-    return ToxicityModel({t: terms[t] for t in best}, frozenset(whole.intersection(best)))
+    return {t: terms[t] for t in best}
+
+
+def _toxic_words(terms: dict[str, float], words: DataFrame, toxic: int, clean: int) -> frozenset[str]:
+    """Complete words that start with a term and whose own uses are toxic, inflected forms included."""
+    rows = words.where((F.col("bad") >= MIN_TOXIC_TEXTS) & (_rate(toxic, clean) >= MIN_RATE)).select("word").collect()
+    return frozenset(r.word for r in rows if any(r.word[:n] in terms for n in range(MIN_TERM, MAX_TERM + 1)))
 
 
 def _drop_ambiguous(model: ToxicityModel, words: DataFrame, clean: int, toxic: int) -> ToxicityModel:
-    """Stop looking for misspellings of terms that ordinary words resemble."""
+    """Stop looking for misspellings of toxic words that ordinary words resemble."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(model)
         for batch in batches:
-            found = [None if (m := matcher.find(w)) is None or m[1] else matcher.misspelled(w) for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), batch.column("bad"), batch.column("good")],
-                                             names=["term", "bad", "good"])
+            found = [[] if (m := matcher.find(w)) is None or m[1] else sorted(matcher.misspelled(w)) for w in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch.column("bad"), batch.column("good")],
+                                             names=["terms", "bad", "good"])
 
-    rows = words.mapInArrow(near, "term string, bad long, good long").where("term is not null").groupBy("term").agg(
+    rows = words.mapInArrow(near, "terms array<string>, bad long, good long").select(
+        F.explode("terms").alias("term"), "bad", "good").groupBy("term").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect()
-    common = {r.term for r in rows if r.good and (r.bad + 0.5) / (r.good + 0.5) * (clean + 1) / (toxic + 1) < 12}
+    common = {r.term for r in rows if r.good and (r.bad + 0.5) / (r.good + 0.5) * (clean + 1) / (toxic + 1) < MIN_RATE}
     return ToxicityModel(model.terms, model.whole - common)
 
 

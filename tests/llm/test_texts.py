@@ -74,6 +74,16 @@ def test_toxicity_is_learned_and_quotation_counts_less(spark, make_docs, odd_row
     assert fit_toxicity(make_docs(rows), labels.limit(0)).terms == {}
 
 
+def test_misspelled_inflected_forms_are_found(spark, make_docs):
+    forms = ["dreckskerl", "dreckskerle", "dreckskerlen"]
+    rows = [(i, f"plain words here {i} " + (forms[i // 5 % 3] if i % 5 == 0 else "friend")) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    find = Matcher(fit_toxicity(make_docs(rows), labels)).find
+    for word in ("drekskerl", "drecksksrle", "dreckkerlen"):
+        assert find(word) and not find(word)[1], word
+    assert find("freind") is None
+
+
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
 def test_documents_cross_block_borders(spark, tmp_path, block):
     rng = np.random.default_rng(block)
