@@ -79,12 +79,14 @@ def redact_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2)
         F.filter("spans", lambda s: s["live"]).alias("_spans")).where("size(_spans) > 0")
     joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     # From the last value to the first, so that earlier positions stay valid; of values with one end the longest first.
+    # A value that runs into one already blanked out joins it: only the text before that one is left to remove.
     last_first = F.reverse(F.array_sort(F.transform("_spans", lambda s: F.struct(
         s["end"].alias("end"), (s["end"] - s["value_start"]).alias("length"), s["value_start"].alias("value_start")))))
     clean = F.aggregate(last_first, F.struct(F.col("text").alias("text"), F.lit(1 << 30).alias("from")), lambda acc, s: F.when(
-        s["end"] <= acc["from"], F.struct(
-            F.concat(F.left(acc["text"], s["value_start"].cast("int")), F.lit(REDACTED),
-                     F.substring(acc["text"], s["end"].cast("int") + 1, F.length(acc["text"]))).alias("text"),
+        (s["end"] <= acc["from"]) | (s["value_start"] < acc["from"]), F.struct(
+            F.concat(F.left(acc["text"], s["value_start"].cast("int")),
+                     F.when(s["end"] <= acc["from"], F.lit(REDACTED)).otherwise(F.lit("")),
+                     F.substring(acc["text"], F.least(s["end"].cast("int"), acc["from"]) + 1, F.length(acc["text"]))).alias("text"),
             s["value_start"].cast("int").alias("from"))).otherwise(acc), lambda acc: acc["text"])
     changed = F.col("_spans").isNotNull()
     out = joined.withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
