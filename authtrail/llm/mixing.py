@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from authtrail.sources.scratch import stash
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 SLICE_DOCS = 1000
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -93,16 +94,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """The mix itself: one row per copy, numbered from 1 in ``copy``.
 
-    Whole copies keep their text. A last copy taken in part has the document's first words,
-    joined by spaces, and its column n_chars, if present, is brought up to date.
+    Whole copies keep their text. A last copy taken in part has the document's text up to its
+    last taken word, line breaks and all, and its column n_chars, if present, is brought up to date.
     """
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("_words").cast("int"))
+    words = F.slice(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("_words").cast("int"))
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     kept = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken", "copy")]
     in_part = F.col("_words") < F.col("size")
     out = (mixed.where("taken > 0").withColumn("copy", F.explode(copies))
            .withColumn("_words", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")))
-           .withColumn("text", F.when(in_part, F.array_join(words, " ")).otherwise(F.col("text"))))
+           .withColumn("text", F.when(in_part, F.array_join(words, "")).otherwise(F.col("text"))))
     if "n_chars" in kept:
         length = F.length("text").cast(mixed.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(in_part, length).otherwise(F.col("n_chars")))

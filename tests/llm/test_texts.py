@@ -122,3 +122,9 @@ def test_sources_meet_their_targets(spark, make_docs, odd_rows):
     assert copies.where("n_chars != length(text)").count() == 0
     assert copies.select(F.sum(F.size(F.split("text", " ")))).first()[0] == mixed.agg(F.sum("taken")).first()[0]
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_a_copy_taken_in_part_keeps_its_layout(make_docs):
+    mixed = make_docs([(1, "  one\ttwo\n\nthree  four\nfive ")]).withColumn("size", F.lit(5)).withColumn("taken", F.lit(8))
+    out = {r.copy: (r.text, r.n_chars) for r in repeat_documents(mixed).collect()}
+    assert out == {1: ("  one\ttwo\n\nthree  four\nfive ", 28), 2: ("  one\ttwo\n\nthree", 16)}
