@@ -2,12 +2,13 @@
 
 Patterns give candidates; the corpus then says what they are. Each candidate's value is counted
 over the distinct owners (sources) and documents that hold it. A value that many unrelated owners
-share is a documentation example or a placeholder. One that stays with an owner looks live.
+share, or that one owner has in very many different texts, is a documentation example or a placeholder.
+One that stays with an owner and a few texts looks live.
 
 Besides assignments, access keys and long hexadecimal strings, opaque strings are candidates. They
 are too common to report on looks alone, so they count only while they are owner-specific.
 
-Counting starts inside each task and goes by (value, owner) first, so a value copied into a third of
+Counting starts inside each task and goes by (value, owner, text) first, so a value copied into a third of
 all documents does not gather in one place. The join back spreads such values over
 ``SPREAD`` keys.
 """
@@ -47,11 +48,12 @@ def find_spans(text: str) -> list[tuple[int, int, int, int, str]]:
     return sorted(out)
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, max_texts: int = 100) -> DataFrame:
     """(doc_id, text_hash, spans) per distinct doc_id and text.
 
     ``spans`` holds (start, kind, end, value_start, live), sorted. ``live`` is false for values that more than
-    ``max_owners`` owners share. Null texts have no spans; a null owner is an owner like others.
+    ``max_owners`` owners share or that stand in more than ``max_texts`` texts; exact copies of an owner's text
+    count once. Null texts have no spans; a null owner is an owner like others.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(owner).cast("string").alias("owner"), "text")
@@ -59,8 +61,10 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) ->
                   "secret-candidates")
     held = (found.select("doc_id", "text_hash", "owner", F.explode_outer("spans").alias("at"))
             .withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SPREAD)).cast("int")))
-    shared = (held.where("at is not null").select(F.col("at.value").alias("value"), "owner").distinct()
-              .groupBy("value").agg(F.count("*").alias("owners")).where(F.col("owners") > max_owners)
+    shared = (held.where("at is not null").select(F.col("at.value").alias("value"), "owner", "text_hash").distinct()
+              .groupBy("value", "owner").agg(F.count("*").alias("texts"))
+              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("texts").alias("texts"))
+              .where((F.col("owners") > max_owners) | (F.col("texts") > max_texts))
               .select("value", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("value_part")))
     judged = held.join(shared, (F.col("at.value") == F.col("value")) & (F.col("part") == F.col("value_part")), "left")
     live = F.col("value").isNull()
@@ -69,12 +73,12 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) ->
     return judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) -> DataFrame:
+def redact_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, max_texts: int = 100) -> DataFrame:
     """``docs`` with every live-looking value replaced by ``[secret]``; examples and all other text stay.
 
     A column n_chars, if present, is brought up to date for changed texts.
     """
-    live = scan_secrets(docs, owner, max_owners).select(
+    live = scan_secrets(docs, owner, max_owners, max_texts).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
         F.filter("spans", lambda s: s["live"]).alias("_spans")).where("size(_spans) > 0")
     joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
