@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authtrail.llm.chat_format import ChatTemplate, format_conversations, read_turns, trained_text
+from authtrail.llm.collocations import collocations
 from authtrail.llm.decontamination import find_contamination
 from authtrail.llm.mixing import mix_sources
 from authtrail.llm.quality_rules import apply_quality_rules
@@ -114,6 +115,11 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
                                               (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
+def find_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words most clearly belong together."""
+    return collocations(read_table(spark, root, "documents"), min_count=30)
+
+
 def document_token_counts(spark: SparkSession, folder: str, positions: DataFrame, end_id: int) -> DataFrame:
     """(doc_id, n_tokens) for the token files in ``folder``; ``positions`` has (doc_id, file, position)."""
     counts = count_tokens(token_blocks(spark, folder), end_id).withColumn("file", F.substring_index("path", "/", -1))
