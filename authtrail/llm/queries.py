@@ -12,6 +12,7 @@ from authtrail.llm.mixing import mix_sources
 from authtrail.llm.quality_rules import apply_quality_rules
 from authtrail.llm.secret_scan import BASE_KINDS, KINDS, scan_secrets
 from authtrail.llm.simhash_dedup import near_duplicate_groups
+from authtrail.llm.source_divergence import source_divergence
 from authtrail.llm.substring_dedup import remove_repeated_passages
 from authtrail.llm.token_counts import count_tokens, token_blocks
 from authtrail.llm.toxicity import fit_toxicity, score_toxicity
@@ -115,6 +116,11 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
                                               (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Per language and source: how far it differs from each other source, and the 200 terms that set it apart."""
+    return source_divergence(read_table(spark, root, "documents"), min_docs=3, top_terms=200)
+
+
 def find_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Per language: the 2,000 phrases whose words most clearly belong together."""
     return collocations(read_table(spark, root, "documents"), min_count=30)
