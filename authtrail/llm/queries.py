@@ -14,6 +14,7 @@ from authtrail.llm.secret_scan import BASE_KINDS, KINDS, scan_secrets
 from authtrail.llm.simhash_dedup import near_duplicate_groups
 from authtrail.llm.source_divergence import source_divergence
 from authtrail.llm.substring_dedup import remove_repeated_passages
+from authtrail.llm.suffix_dedup import remove_repeated_bytes
 from authtrail.llm.token_counts import count_tokens, token_blocks
 from authtrail.llm.toxicity import fit_toxicity, score_toxicity
 from authtrail.llm.url_filter import judge_urls
@@ -116,6 +117,13 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
                                               (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: bytes, bytes removed as repeats of an earlier 100-byte passage, and a digest of the rest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs, 100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def audit_sources(spark: SparkSession, root: str) -> DataFrame:
     """Per language and source: how far it differs from each other source, and the 200 terms that set it apart."""
     return source_divergence(read_table(spark, root, "documents"), min_docs=3, top_terms=200)
