@@ -2,11 +2,13 @@
 
 Frequent phrases are mined by SON partitioning:
 
-1. The corpus is dealt into a few shards, and each is mined completely at its share of the support: a phrase that
+1. Single words are counted. Only words that occur ``min_count`` times can be part of a frequent phrase.
+2. The corpus is dealt into a few shards, and each is mined completely at its share of the support: a phrase that
    occurs ``min_count`` times in all occurs ``min_count / SHARDS`` times in at least one shard.
-2. The union of the locally frequent phrases becomes a bitmap. A second pass counts every phrase that the bitmap
-   lets through, exactly and over all shards. Phrases that pass by chance fail on their exact count, so the bitmap's
-   size changes only how much is counted, never the result.
+3. The union of the locally frequent phrases is counted exactly and over all shards.
+
+Frequent words and locally frequent phrases travel to the next pass as bitmaps of their hashes. What passes a bitmap by
+chance fails on its exact count, so a bitmap's size changes only how much is counted, never the result.
 
 A shard is no memory unit: its phrases are counted by many tasks, each with one range of phrase hashes. The
 number of shards stays fixed as the corpus grows, for with more shards than ``min_count`` the local support would be 1
@@ -19,7 +21,7 @@ than ``text`` and ``lang`` are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +31,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from authtrail.llm.bitmaps import build_bitmap, holds
 from authtrail.llm.spans import join_spans, lower_ascii, marked_spans, span_texts
 from authtrail.llm.words import mix, span_hashes, text_blocks, window_hashes
 from authtrail.sources.scratch import stash
 
 LONGEST = 4
 SHARDS = 5
-BLOCK_BYTES = 12 << 20
-# Bits per candidate in the bitmap, and its largest size (32 MB).
-BITS_PER_CANDIDATE = 16
-MAX_BITS = 1 << 28
+BLOCK_BYTES = 8 << 20
 
 BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 IN_WORD = ~(BREAK | np.isin(np.arange(256), [9, 32]))
@@ -61,10 +61,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30) -> DataFrame:
     A row with words = 0 and an empty phrase gives the language's number of words.
     """
     texts = docs.select(F.col("text").cast("binary").alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    candidates = _candidate_bitmap(_locally_frequent(texts, min_count))
-    return (texts.mapInArrow(lambda batches: _count_candidates(batches, candidates),
-                             "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    words = stash(_count(texts, _count_words, min_count), "frequent-words")
+    common = build_bitmap(words.where("words = 1"))
+    found = build_bitmap(stash(_locally_frequent(texts, common, min_count), "phrase-candidates"))
+    phrases = _count(texts, lambda batches: _count_phrases(batches, common, found), min_count)
+    return words.unionByName(phrases).drop("hash")
+
+
+def _count(texts: DataFrame, count_batches: Callable, min_count: int) -> DataFrame:
+    counted = texts.mapInArrow(count_batches, "lang string, phrase string, words int, hash long, n long")
+    return (counted.groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
@@ -105,28 +111,15 @@ def collocations(docs: DataFrame, min_count: int = 30, absorbed_by: int = 80, to
         "lang", F.col("rank").cast("long"), "phrase", "a", "best.l", "best.r", "n", "best.score")
 
 
-def _locally_frequent(texts: DataFrame, min_count: int) -> DataFrame:
+def _locally_frequent(texts: DataFrame, common: np.ndarray, min_count: int) -> DataFrame:
     """(hash): phrases that reach their share of ``min_count`` in some shard, once per such shard."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     support = -(-min_count // SHARDS)
-    return (texts.mapInArrow(lambda batches: _shard_phrases(batches, parts), "shard int, range int, hashes binary, counts binary")
+    return (texts.mapInArrow(lambda batches: _shard_phrases(batches, common, parts), "shard int, range int, hashes binary, counts binary")
             .repartition(parts, "shard", "range").sortWithinPartitions("shard", "range")
             .mapInArrow(lambda batches: _mine_ranges(batches, support), "hash long"))
 
 
-def _candidate_bitmap(found: DataFrame) -> np.ndarray:
-    """A bitmap in which the bits of all candidates' hashes are set; at most 32 MB."""
-    found = stash(found, "phrase-candidates")
-    bits = min(MAX_BITS, 1 << max(16, (found.count() * BITS_PER_CANDIDATE).bit_length()))
-    slot = F.col("hash").bitwiseAND(bits - 1) + 1
-    rows = (found.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow())
-    out = np.zeros(bits // 8, dtype=np.uint8)
-    for bucket, part in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
-        out[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return out
-
-
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array]]:
     """The words of blocks of whole texts, and the texts' languages."""
     for batch in batches:
@@ -137,26 +130,27 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.
             data = lower_ascii(data)
             starts, ends = marked_spans(IN_WORD[data], offsets)
             text = np.searchsorted(offsets, starts, "right") - 1
-            piece = np.cumsum(BREAK[data])[starts] + text
+            piece = np.cumsum(BREAK[data], dtype=np.int32)[starts] + text
             hashes = mix(span_hashes(data, starts, ends) ^ seeds[codes[first + text]])
             data, starts, ends = join_spans(data, starts, ends)
             yield Words(data, starts, ends, piece, first + text, hashes), batch.column("lang")
 
 
-def _phrases(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every phrase of ``size`` words."""
-    if size == 1:
-        return np.arange(len(words.starts)), words.hashes
-    at = np.flatnonzero(words.piece[size - 1:] == words.piece[:len(words.piece) - size + 1])
+def _phrases(words: Words, common: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every phrase of ``size`` words that consists of common words."""
+    rare = np.concatenate(([0], np.cumsum(~holds(common, words.hashes), dtype=np.int32)))
+    last = max(0, len(words.piece) - size + 1)
+    at = np.flatnonzero((words.piece[size - 1:] == words.piece[:last]) & (rare[size:] == rare[:last]))
     return at, window_hashes(words.hashes, size)[at]
 
 
-def _shard_phrases(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+def _shard_phrases(batches: Iterator[pa.RecordBatch], common: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
     """The counted phrase hashes of each block, cut into ranges of hashes. A task's texts belong to one shard."""
     shard = TaskContext.get().partitionId() % SHARDS
     borders = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
     for words, _ in _word_blocks(batches):
-        hashes, counts = np.unique(np.concatenate([_phrases(words, k)[1] for k in range(2, LONGEST + 1)]), return_counts=True)
+        hashes, counts = np.unique(
+            np.concatenate([_phrases(words, common, k)[1] for k in range(2, LONGEST + 1)]), return_counts=True)
         edges = np.concatenate(([0], np.searchsorted(hashes, borders), [len(hashes)]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(ranges, shard), pa.int32()), pa.array(np.arange(ranges), pa.int32()),
@@ -194,25 +188,31 @@ def _frequent(rows: list[tuple[bytes, bytes]], support: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(hashes[heads[total >= support]].view(np.int64))], names=["hash"])
 
 
-def _count_candidates(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of all words, of all phrases in the bitmap, and of each language's words together, per block."""
-    last = np.uint64(len(bitmap) * 8 - 1)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block of texts: counts of single words, and of each text's words together."""
     for words, langs in _word_blocks(batches):
-        for size in range(1, LONGEST + 1):
-            at, hashes = _phrases(words, size)
-            if size > 1:
-                slot = hashes & last
-                held = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                at, hashes = at[held], hashes[held]
-            _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-            first = at[first]
-            yield _counted(langs.take(pa.array(words.text[first])),
-                           span_texts(words.data, words.starts[first], words.ends[first + size - 1]), size, counts)
+        yield _counted(words, langs, np.arange(len(words.starts)), words.hashes, 1)
         texts, counts = np.unique(words.text, return_counts=True)
-        yield _counted(langs.take(pa.array(texts)), pa.array([""] * len(texts), pa.string()), 0, counts)
+        yield _rows(langs.take(pa.array(texts)), pa.array([""] * len(texts), pa.string()), 0, np.zeros(len(texts), np.uint64), counts)
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], common: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per block of texts: counts of the phrases that some shard found frequent."""
+    for words, langs in _word_blocks(batches):
+        for size in range(2, LONGEST + 1):
+            at, hashes = _phrases(words, common, size)
+            held = holds(found, hashes)
+            yield _counted(words, langs, at[held], hashes[held], size)
+
+
+def _counted(words: Words, langs: pa.Array, at: np.ndarray, hashes: np.ndarray, size: int) -> pa.RecordBatch:
+    hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+    first = at[first]
+    phrases = span_texts(words.data, words.starts[first], words.ends[first + size - 1])
+    return _rows(langs.take(pa.array(words.text[first])), phrases, size, hashes, counts)
 
 
-def _counted(langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(langs: pa.Array, phrases: pa.Array, size: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [langs, phrases, pa.array(np.full(len(counts), size), pa.int32()), pa.array(counts, pa.int64())],
-        names=["lang", "phrase", "words", "n"])
+        [langs, phrases, pa.array(np.full(len(counts), size), pa.int32()), pa.array(hashes.view(np.int64)),
+         pa.array(counts, pa.int64())], names=["lang", "phrase", "words", "hash", "n"])

@@ -24,7 +24,9 @@ def marked_spans(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 def _pieces(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the bytes of all pieces laid end to end, and where each piece then begins and the last ends."""
     edges = np.concatenate(([0], np.cumsum(lengths)))
-    return np.repeat(starts - edges[:-1], lengths) + np.arange(edges[-1]), edges
+    at = np.repeat((starts - edges[:-1]).astype(np.int32), lengths)
+    at += np.arange(edges[-1], dtype=np.int32)
+    return at, edges
 
 
 def join_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
