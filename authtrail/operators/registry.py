@@ -61,14 +61,14 @@ def system_metadata(values: DataFrame) -> DataFrame:
     seen = system.select("host", "acquisition").distinct()
     current = (system.where((F.col("key_path") == "Select") & (F.col("value_name") == "Current"))
                      .groupBy("host", "acquisition")
-                     .agg(F.min(binary.le_uint(F.col("data"), 0, 4)).cast("int").alias("control_set")))
+                     .agg(F.min(binary.le_uint(F.col("data"), 0, 4)).try_cast("int").alias("control_set")))
     in_sets = system.select(
         "host", "acquisition", "value_name", "data",
         F.regexp_extract("key_path", CONTROL_SET_PATTERN, 1).alias("_set"),
         F.regexp_extract("key_path", CONTROL_SET_PATTERN, 2).alias("_sub"),
     ).where(F.col("_set") != "")
     live = in_sets.join(current, ["host", "acquisition"]).where(
-        F.col("_set").cast("int") == F.col("control_set"))
+        F.col("_set").try_cast("int") == F.col("control_set"))
 
     def pick(sub: str, name: str, expr):
         return F.max(F.when((F.col("_sub") == sub) & (F.col("value_name") == name), expr))

@@ -48,6 +48,8 @@ LOGON_ID_FIELD = {**{c: "TargetLogonId" for c in (4624, 4634, 4647, 4800, 4801)}
 ADDRESS_FIELD = {4624: "IpAddress", 4625: "IpAddress", 4648: "IpAddress",
                  4778: "ClientAddress", 4779: "ClientAddress"}
 LOGON_TYPE_EVENTS = [4624, 4625, 4634]
+TARGET_DOMAIN_FIELD = {4672: "SubjectDomainName", 4778: "AccountDomain", 4779: "AccountDomain"}
+WITHOUT_DOMAIN = [4798]
 
 
 def _first_wins(entries: Column) -> Column:
@@ -103,6 +105,8 @@ def typed_events(parsed: DataFrame) -> DataFrame:
     target = (F.when(code.isin(*MEMBER_EVENTS), member_or_sid)
                .otherwise(F.coalesce(_by_code(code, TARGET_USER_FIELD, data),
                                      F.when(~code.isin(*TARGET_USER_FIELD), F.try_element_at(data, F.lit("TargetUserName"))))))
+    domain = F.when(code.isin(*TARGET_DOMAIN_FIELD), _by_code(code, TARGET_DOMAIN_FIELD, data)).when(
+        ~code.isin(*WITHOUT_DOMAIN), F.try_element_at(data, F.lit("TargetDomainName")))
     logon_type = F.when(code.isin(*LOGON_TYPE_EVENTS), F.try_element_at(data, F.lit("LogonType")).try_cast("int"))
     return parsed.where("_ok").select(
         "record_id", "ts", "host", "acquisition", "event_code", "channel",
@@ -111,7 +115,7 @@ def typed_events(parsed: DataFrame) -> DataFrame:
         normalize.logon_id(_by_code(code, LOGON_ID_FIELD, data)).alias("logon_id"),
         logon_type.alias("logon_type"),
         normalize.address(_by_code(code, ADDRESS_FIELD, data)).alias("src_ip"),
-        F.try_element_at(data, F.lit("TargetDomainName")).alias("target_domain"),
+        domain.alias("target_domain"),
         "event_data",
     ).select(*EVENT_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from authtrail.session import hadoop_path
-from authtrail.sources.store import path_exists
+from authtrail.sources.store import path_exists, publish
 from authtrail.sources.tables import AUTH_EVENTS
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -72,10 +72,10 @@ class BatchSink:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        fs, src = hadoop_path(self.spark, staging)
-        _, dst = hadoop_path(self.spark, final)
-        if not fs.rename(src, dst):
-            # Another attempt of this batch published first; drop this run's own copy.
+        try:
+            publish(self.spark, staging, final)
+        except FileExistsError:  # another attempt of this batch published first; drop this run's own copy
+            fs, src = hadoop_path(self.spark, staging)
             fs.delete(src, True)
 
     def read(self, schema) -> DataFrame:

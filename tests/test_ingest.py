@@ -30,17 +30,14 @@ def to_xml(r, indent=False) -> str:
 
 
 def test_xml_round_trip_of_stored_events(spark, small_root):
-    events = Tables(spark, small_root).auth_events.where(F.col("event_code").isin(4624, 4625, 4672, 4778, 4728))
+    events = Tables(spark, small_root).auth_events.where(F.col("event_code").isin(4624, 4625, 4648, 4672, 4778, 4779, 4728, 4740, 4798))
     rows = events.collect()
     raw = spark.createDataFrame([(r.host, r.acquisition, "/x", to_xml(r, indent=i % 2 == 0), None)
                                  for i, r in enumerate(rows)], RAW_SCHEMA)
     parsed = xml_records.parse_events(raw)
     assert parsed.count() == len(rows)
     expected = store.normalize_events(events).select(*EVENT_COLUMNS)
-    # target_domain is left out: the parser reads only TargetDomainName, while stored
-    # privilege and remote-desktop events carry the subject's or account's domain.
-    cols = ["host", "acquisition", "record_id", "ts", "event_code", "channel", "target_user", "subject_user",
-            "logon_id", "logon_type", "src_ip"]
+    cols = [c for c in EVENT_COLUMNS if c != "event_data"]  # maps cannot be compared as sets
     derived = expected.select(*cols)
     got = parsed.select(*cols)
     assert got.exceptAll(derived).count() == 0 and derived.exceptAll(got).count() == 0
@@ -189,3 +186,41 @@ def test_account_normalisation_only_trims_edges(spark):
     df = spark.createDataFrame([(" \tAdmin\r\n",), ("-",), ("",), ("Ünïcode",), ("a b",)], "v string")
     out = [r[0] for r in df.select(normalize.account("v")).collect()]
     assert out == ["admin", None, None, "ünïcode", "a b"]
+
+
+def test_two_merges_at_once_lose_nothing(spark, small_root, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="race-", dir=os.environ.get("TMPDIR", "/tmp"))
+    t = Tables(spark, small_root)
+    path, halves = f"{folder}/s", [t.raw_records.where(F.crc32("xml") % 2 == i) for i in (0, 1)]
+    store.create_store(t.auth_events, path)
+    hadoop_path, other = store.hadoop_path, []
+
+    class OtherMergeFirst:
+        """A file system on which another merge publishes between this one's last look and its rename."""
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def rename(self, source, target):
+            if "generation=" in target.toString() and not other:
+                other.append(True)
+                monkeypatch.setattr(store, "hadoop_path", hadoop_path)
+                store.upsert_store(spark, path, halves[1], f"{folder}/q1")
+            return self.fs.rename(source, target)
+
+    def watched(session, name):
+        fs, p = hadoop_path(session, name)
+        return OtherMergeFirst(fs), p
+
+    monkeypatch.setattr(store, "hadoop_path", watched)
+    merged = store.upsert_store(spark, path, halves[0], f"{folder}/q0")
+    expected = store.merge_events(store.with_event_date(store.normalize_events(t.auth_events.select(*EVENT_COLUMNS))),
+                                  store.with_event_date(xml_records.parse_events(t.raw_records)))
+    identity = ["host", "channel", "record_id", "ts", "acquisition"]
+    assert other and merged.count() == expected.count()
+    assert expected.select(identity).exceptAll(merged.select(identity)).count() == 0
+    assert sorted(os.listdir(path))[-3:] == ["generation=0", "generation=1", "generation=2"]
+    assert not [f for n in (1, 2) for f in os.listdir(f"{path}/generation={n}") if f.startswith("_staging")]

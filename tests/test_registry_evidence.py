@@ -194,3 +194,12 @@ def test_compare_snapshots_with_and_without_keys(spark):
     assert keyed == [(1, "changed"), (4, "added")]
     loose = sorted((r.k, r.change) for r in evidence.compare_snapshots(old, new).collect())
     assert loose == [(1, "added"), (1, "removed"), (3, "removed"), (4, "added")]
+
+
+def test_a_damaged_control_set_gives_null(spark):
+    # Made-up registry values; the second host's Current is damaged.
+    rows = [(host, "a", "SYSTEM", "Select", None, "Current", 4, bytearray(data), None)
+            for host, data in (("h1", b"\x01\x00\x00\x00"), ("h2", b"\xff\xff\xff\xff"))]
+    values = spark.createDataFrame(rows, "host string, acquisition string, hive string, key_path string, key_modified timestamp, "
+                                         "value_name string, value_type long, data binary, error string")
+    assert {r.host: r.control_set for r in registry.system_metadata(values).collect()} == {"h1": 1, "h2": None}
