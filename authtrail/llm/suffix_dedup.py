@@ -76,9 +76,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc"), F.col("text").cast("binary").alias("text"))
 
-    crowded = build_bitmap(
+    crowded = build_bitmap(stash(
         texts.mapInArrow(lambda batches: _common_grams(batches, window), "hash long, runs long")
-        .groupBy("hash").agg(F.sum("runs").alias("runs")).where(F.col("runs") >= CROWDED_RUNS))
+        .groupBy("hash").agg(F.sum("runs").alias("runs")).where(F.col("runs") >= CROWDED_RUNS), "crowded-grams"))
     columns = ", ".join(f"{name} binary" for name in Runs._fields)
     settled = stash(
         texts.mapInArrow(lambda batches: _bucket_runs(batches, window, crowded, parts * 8), f"bucket int, {columns}")
