@@ -1,14 +1,13 @@
 """Find credentials in texts and tell live-looking ones from widely copied examples.
 
 Patterns give candidates; the corpus then says what they are. Each candidate's value is counted
-over the distinct owners (sources) and documents that hold it. A value that many unrelated owners
-share, or that one owner has in very many different texts, is a documentation example or a placeholder.
-One that stays with an owner and a few texts looks live.
+over the distinct owners (sources) that hold it. A value that several unrelated owners share is a documentation
+example or a placeholder. One that stays with an owner looks live, in however many texts the owner pastes it.
 
 Besides assignments, access keys and long hexadecimal strings, opaque strings are candidates. They
 are too common to report on looks alone, so they count only while they are owner-specific.
 
-Counting starts inside each task and goes by (value, owner, text) first, so a value copied into a third of
+Counting starts inside each task and goes by (value, owner) first, so a value copied into a third of
 all documents does not gather in one place. The join back spreads such values over
 ``SPREAD`` keys.
 """
@@ -23,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authtrail.llm.columns import unused_names
 from authtrail.sources.scratch import stash
 
 EITHER_CASE = re.IGNORECASE | re.ASCII
@@ -48,12 +48,11 @@ def find_spans(text: str) -> list[tuple[int, int, int, int, str]]:
     return sorted(out)
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, max_texts: int = 100) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) -> DataFrame:
     """(doc_id, text_hash, spans) per distinct doc_id and text.
 
     ``spans`` holds (start, kind, end, value_start, live), sorted. ``live`` is false for values that more than
-    ``max_owners`` owners share or that stand in more than ``max_texts`` texts; exact copies of an owner's text
-    count once. Null texts have no spans; a null owner is an owner like others.
+    ``max_owners`` owners share. Null texts have no spans; a null owner is an owner like others.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(owner).cast("string").alias("owner"), "text")
@@ -61,10 +60,8 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, ma
                   "secret-candidates")
     held = (found.select("doc_id", "text_hash", "owner", F.explode_outer("spans").alias("at"))
             .withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SPREAD)).cast("int")))
-    shared = (held.where("at is not null").select(F.col("at.value").alias("value"), "owner", "text_hash").distinct()
-              .groupBy("value", "owner").agg(F.count("*").alias("texts"))
-              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("texts").alias("texts"))
-              .where((F.col("owners") > max_owners) | (F.col("texts") > max_texts))
+    shared = (held.where("at is not null").select(F.col("at.value").alias("value"), "owner").distinct()
+              .groupBy("value").agg(F.count("*").alias("owners")).where(F.col("owners") > max_owners)
               .select("value", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("value_part")))
     judged = held.join(shared, (F.col("at.value") == F.col("value")) & (F.col("part") == F.col("value_part")), "left")
     live = F.col("value").isNull()
@@ -73,18 +70,19 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, ma
     return judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, max_texts: int = 100) -> DataFrame:
+def redact_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) -> DataFrame:
     """``docs`` with every live-looking value replaced by ``[secret]``; examples and all other text stay.
 
     A column n_chars, if present, is brought up to date for changed texts.
     """
-    live = scan_secrets(docs, owner, max_owners, max_texts).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-        F.filter("spans", lambda s: s["live"]).alias("_spans")).where("size(_spans) > 0")
-    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    own_id, text_hash, spans = unused_names(docs, "_id", "_hash", "_spans")
+    live = scan_secrets(docs, owner, max_owners).select(
+        F.col("doc_id").alias(own_id), F.col("text_hash").alias(text_hash),
+        F.filter("spans", lambda s: s["live"]).alias(spans)).where(F.size(spans) > 0)
+    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(text_hash)), "left")
     # From the last value to the first, so that earlier positions stay valid; of values with one end the longest first.
     # A value that runs into one already blanked out joins it: only the text before that one is left to remove.
-    last_first = F.reverse(F.array_sort(F.transform("_spans", lambda s: F.struct(
+    last_first = F.reverse(F.array_sort(F.transform(spans, lambda s: F.struct(
         s["end"].alias("end"), (s["end"] - s["value_start"]).alias("length"), s["value_start"].alias("value_start")))))
     clean = F.aggregate(last_first, F.struct(F.col("text").alias("text"), F.lit(1 << 30).alias("from")), lambda acc, s: F.when(
         (s["end"] <= acc["from"]) | (s["value_start"] < acc["from"]), F.struct(
@@ -92,7 +90,7 @@ def redact_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2,
                      F.when(s["end"] <= acc["from"], F.lit(REDACTED)).otherwise(F.lit("")),
                      F.substring(acc["text"], F.least(s["end"].cast("int"), acc["from"]) + 1, F.length(acc["text"]))).alias("text"),
             s["value_start"].cast("int").alias("from"))).otherwise(acc), lambda acc: acc["text"])
-    changed = F.col("_spans").isNotNull()
+    changed = F.col(spans).isNotNull()
     out = joined.withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType))
