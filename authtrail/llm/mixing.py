@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from authtrail.llm.columns import unused_names
 from authtrail.sources.scratch import stash
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 SLICE_DOCS = 1000
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -65,6 +65,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
     ``docs`` with the added names are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "taken").withColumn("size", count_words(F.col("text")))
+    name, slices, draw, slice_no, epochs = unused_names(docs, "_source", "_slices", "_draw", "_slice", "_epochs")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     if weights is None:
         sizes = sizes.withColumn("weight", F.lit(1))
@@ -72,39 +73,30 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
         named = weights.groupBy(F.col("source").alias("_name")).agg(F.max("weight").alias("weight"))
         sizes = sizes.join(named, F.col("source").eqNullSafe(F.col("_name")), "left").drop("_name")
     targets = stash(source_targets(sizes, share, max_epochs), "source-targets").select(
-        F.col("source").alias("_source"), "source_size", "target",
-        F.ceil(F.col("_docs") / SLICE_DOCS).alias("_slices"))
+        F.col("source").alias(name), "source_size", "target", F.ceil(F.col("_docs") / SLICE_DOCS).alias(slices))
     if targets.count() <= MAX_BROADCAST_SOURCES:
         targets = F.broadcast(targets)
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    planned = (docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-               .withColumn("_draw", draw)
-               .withColumn("_slice", F.pmod(F.xxhash64("_draw"), F.col("_slices")))
-               .withColumn("_epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
+    planned = (docs.join(targets, F.col("source").eqNullSafe(F.col(name)))
+               .withColumn(draw, F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")))
+               .withColumn(slice_no, F.pmod(F.xxhash64(draw), F.col(slices)))
+               .withColumn(epochs, F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                            .otherwise(F.lit(0.0))))
-    slice_rows = Window.partitionBy("_source", "_slice")
-    before = slice_rows.orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    part = F.round((F.col("_epochs") - F.floor("_epochs")) * F.sum("size").over(slice_rows)).cast("long") \
+    slice_rows = Window.partitionBy(name, slice_no)
+    before = slice_rows.orderBy(draw, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.round((F.col(epochs) - F.floor(epochs)) * F.sum("size").over(slice_rows)).cast("long") \
         - F.coalesce(F.sum("size").over(before), F.lit(0))
-    return (planned.withColumn("taken", F.floor("_epochs") * F.col("size")
+    return (planned.withColumn("taken", F.floor(epochs) * F.col("size")
                                + F.greatest(F.lit(0), F.least(F.col("size"), part)))
             .select(*docs.columns, "source_size", "target", "taken"))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """The mix itself: one row per copy, numbered from 1 in ``copy``.
+    """The mix itself: one row per copy, numbered from 1 in ``copy``. Texts are always whole.
 
-    Whole copies keep their text. A last copy taken in part has the document's text up to its
-    last taken word, line breaks and all, and its column n_chars, if present, is brought up to date.
+    A document that :func:`mix_sources` takes in part gives one more copy if at least half of it is taken, which
+    brings its slice of the source nearer to the target than leaving it out.
     """
-    words = F.slice(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("_words").cast("int"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
     kept = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken", "copy")]
-    in_part = F.col("_words") < F.col("size")
-    out = (mixed.where("taken > 0").withColumn("copy", F.explode(copies))
-           .withColumn("_words", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")))
-           .withColumn("text", F.when(in_part, F.array_join(words, "")).otherwise(F.col("text"))))
-    if "n_chars" in kept:
-        length = F.length("text").cast(mixed.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(in_part, length).otherwise(F.col("n_chars")))
-    return out.select(*kept, "copy")
+    taken = mixed.where((F.col("taken") > 0) & (copies > 0))
+    return taken.select(*kept, F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
