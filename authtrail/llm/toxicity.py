@@ -6,8 +6,8 @@ kept as a trie. To catch misspellings, a Levenshtein automaton (one edit) runs o
 together with the word. Their combined states are worked out once and remembered, so a new
 word costs a few dictionary lookups and most words are dropped after two or three letters.
 
-Each match is weighed in its context window. Matches within quotation marks count apart from direct
-ones, so a text that reports abuse can be told from one that contains it. How much direct,
+Each match is weighed in its context: quotation marks are paired in order, and matches inside a pair count apart from
+direct ones, so a text that reports abuse can be told from one that contains it. How much direct,
 misspelled and quoted matches count is fitted on the same labelled documents.
 """
 
@@ -16,20 +16,23 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from authtrail.sources.scratch import stash
 
-TOKEN = re.compile(r"""[^\W_]+|["\u201c\u201d\u00ab\u00bb]""")
-QUOTES = frozenset('"\u201c\u201d\u00ab\u00bb')
-CONTEXT_TOKENS = 12
-MIN_TERM, MAX_TERM = 4, 12
-MAX_TERMS = 2000
+QUOTES = frozenset('"\u201c\u201d\u201e\u00ab\u00bb')
+TOKEN = re.compile(rf"""[^\W_]+|[{''.join(sorted(QUOTES))}]""")
+# A quotation mark without a partner within so many tokens opens nothing.
+QUOTED_TOKENS = 40
+MAX_TERM = 12
+# Shorter words have too many neighbours one edit away to be taken for misspellings.
+MIN_MISSPELLED = 4
 MIN_TOXIC_TEXTS, MIN_RATE = 3, 12
 REMEMBERED_WORDS = 300_000
 FEATURES = 4
@@ -40,18 +43,22 @@ PENALTY = np.array([0.01, 0.05, 1.0, 1.0])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """terms: word beginnings with their weights; whole: complete words that start with one; weights: of the features."""
+    """terms: word beginnings with their weights; whole: complete words that start with one; weights: of the features.
+
+    Words with fewer than ``min_letters`` letters are not looked up.
+    """
 
     terms: dict[str, float]
     whole: frozenset[str]
     weights: tuple[float, ...] = tuple(PRIOR)
+    min_letters: int = 4
 
 
 class Matcher:
     """Looks words up in the lexicon, exactly and within one edit."""
 
     def __init__(self, model: ToxicityModel):
-        self.terms = model.terms
+        self.terms, self.min_letters = model.terms, model.min_letters
         self.trie: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
         for term in sorted(model.whole):
@@ -96,7 +103,7 @@ class Matcher:
 
     def weight(self, word: str) -> float | None:
         """The highest weight of a term that ``word`` starts with."""
-        return max((self.terms[word[:n]] for n in range(MIN_TERM, min(len(word), MAX_TERM) + 1) if word[:n] in self.terms),
+        return max((self.terms[word[:n]] for n in range(self.min_letters, min(len(word), MAX_TERM) + 1) if word[:n] in self.terms),
                    default=None)
 
     def find(self, word: str) -> tuple[float, bool] | None:
@@ -105,7 +112,7 @@ class Matcher:
             return self.known[word]
         weight = self.weight(word)
         found = None if weight is None else (weight, True)
-        if found is None and len(word) >= MIN_TERM and (meant := self.misspelled(word)):
+        if found is None and len(word) >= max(self.min_letters, MIN_MISSPELLED) and (meant := self.misspelled(word)):
             found = (max(map(self.weight, meant)), False)
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
@@ -118,21 +125,36 @@ class Matcher:
         totals = [0.0, 0.0, 0.0]
         find = self.find
         known = self.known
+        quoted = None
         for at, token in enumerate(tokens):
             match = known[token] if token in known else find(token)
             if match is None:
                 continue
+            if quoted is None:
+                quoted = quotations(tokens)
             weight, exact = match
-            before = QUOTES.intersection(tokens[max(0, at - CONTEXT_TOKENS):at])
-            after = before and QUOTES.intersection(tokens[at + 1:at + 1 + CONTEXT_TOKENS])
-            totals[2 if after else 0 if exact else 1] += weight
+            totals[2 if any(start < at < end for start, end in quoted) else 0 if exact else 1] += weight
         return [1.0, *map(math.log1p, totals)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
+def quotations(tokens: list[str]) -> list[tuple[int, int]]:
+    """Positions of each pair of quotation marks. A mark whose partner would be too far away stands alone."""
+    out, opened = [], None
+    for at, token in enumerate(tokens):
+        if token in QUOTES:
+            if opened is not None and at - opened <= QUOTED_TOKENS:
+                out.append((opened, at))
+                opened = None
+            else:
+                opened = at
+    return out
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, min_letters: int = 4) -> ToxicityModel:
     """Learn lexicon and weights from labelled texts: at most ``max_rows``, chosen by a hash of doc_id.
 
-    ``labels`` has (doc_id, toxic). Without toxic examples the model scores every text low.
+    ``labels`` has (doc_id, toxic). Terms have at least ``min_letters`` letters; lower it for languages with short terms
+    of abuse. Their number is not limited. Without toxic examples the model scores every text low.
     """
     chosen = stash(labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "toxicity-labels")
@@ -143,14 +165,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
     if not toxic:
         return ToxicityModel({}, frozenset())
     words = stash(sample.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))))
-                                .alias("word")).where(F.length("word") >= MIN_TERM)
+                                .alias("word")).where(F.length("word") >= min_letters)
                   .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")), "toxicity-words")
-    terms = _toxic_beginnings(words, toxic, clean)
+    terms = _toxic_beginnings(words, toxic, clean, min_letters)
     chosen_terms = _choose_terms(terms)
-    model = ToxicityModel(chosen_terms, _toxic_words(chosen_terms, words, toxic, clean))
+    model = ToxicityModel(chosen_terms, _toxic_words(chosen_terms, words, toxic, clean), min_letters=min_letters)
     model = _drop_ambiguous(model, words, clean, toxic)
     rows = sample.mapInArrow(lambda batches: _feature_rows(batches, model), "toxic int, features array<double>").collect()
-    return ToxicityModel(model.terms, model.whole, _fit_weights(np.array([r.features for r in rows]), np.array([r.toxic for r in rows])))
+    weights = _fit_weights(np.array([r.features for r in rows]), np.array([r.toxic for r in rows]))
+    return replace(model, weights=weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,7 +183,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     kept = docs.drop("score")
     names = kept.columns
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields] + ["score double"])
+    schema = T.StructType([*kept.schema.fields]).add("score", "double")
     return kept.mapInArrow(lambda batches: _score_rows(batches, model, names), schema)
 
 
@@ -169,13 +192,13 @@ def _rate(toxic: int, clean: int) -> Column:
     return (F.col("bad") + 0.5) / (F.col("good") + 0.5) * ((clean + 1) / (toxic + 1))
 
 
-def _toxic_beginnings(words: DataFrame, toxic: int, clean: int) -> list:
+def _toxic_beginnings(words: DataFrame, toxic: int, clean: int, min_letters: int) -> list:
     """Word beginnings with (bad, good, rate) that chance does not explain.
 
     The evidence is the Chernoff bound on how likely so many of a beginning's uses would fall on
     toxic texts if it had nothing to do with them, set against the number of beginnings tried.
     """
-    lengths = F.sequence(F.lit(MIN_TERM), F.least(F.length("word"), F.lit(MAX_TERM)))
+    lengths = F.sequence(F.lit(min_letters), F.least(F.length("word"), F.lit(MAX_TERM)))
     tried = (words.withColumn("n", F.explode(lengths)).groupBy(F.left("word", F.col("n")).alias("term"))
              .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .where(F.col("bad") >= MIN_TOXIC_TEXTS))
@@ -185,7 +208,7 @@ def _toxic_beginnings(words: DataFrame, toxic: int, clean: int) -> list:
     rest = F.when(F.col("good") == 0, F.lit(0.0)).otherwise(F.col("good") * F.log((1 - share) / F.lit(1 - base)))
     evidence = F.col("bad") * F.log(share / F.lit(base)) + rest
     return (tried.withColumn("rate", _rate(toxic, clean)).where((F.col("rate") >= MIN_RATE) & (evidence >= math.log(20 * max(1, tried.count()))))
-            .orderBy(F.desc("bad"), "term").limit(MAX_TERMS * 10).collect())
+            .collect())
 
 
 def _choose_terms(rows: list) -> dict[str, float]:
@@ -199,14 +222,13 @@ def _choose_terms(rows: list) -> dict[str, float]:
         while longer := [c for c in children.get(term, []) if by_term[c].bad >= 0.97 * by_term[term].bad]:
             term = longer[0]
         terms[term] = min(8.0, math.log(by_term[term].rate))
-    best = sorted(terms, key=lambda t: (-by_term[t].bad, t))[:MAX_TERMS]
-    return {t: terms[t] for t in best}
+    return terms
 
 
 def _toxic_words(terms: dict[str, float], words: DataFrame, toxic: int, clean: int) -> frozenset[str]:
     """Complete words that start with a term and whose own uses are toxic, inflected forms included."""
     rows = words.where((F.col("bad") >= MIN_TOXIC_TEXTS) & (_rate(toxic, clean) >= MIN_RATE)).select("word").collect()
-    return frozenset(r.word for r in rows if any(r.word[:n] in terms for n in range(MIN_TERM, MAX_TERM + 1)))
+    return frozenset(r.word for r in rows if any(r.word[:n] in terms for n in range(1, MAX_TERM + 1)))
 
 
 def _drop_ambiguous(model: ToxicityModel, words: DataFrame, clean: int, toxic: int) -> ToxicityModel:
@@ -222,7 +244,7 @@ def _drop_ambiguous(model: ToxicityModel, words: DataFrame, clean: int, toxic: i
         F.explode("terms").alias("term"), "bad", "good").groupBy("term").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect()
     common = {r.term for r in rows if r.good and (r.bad + 0.5) / (r.good + 0.5) * (clean + 1) / (toxic + 1) < MIN_RATE}
-    return ToxicityModel(model.terms, model.whole - common)
+    return replace(model, whole=model.whole - common)
 
 
 def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, ...]:
