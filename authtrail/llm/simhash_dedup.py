@@ -19,9 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from authtrail.llm.columns import unused_names
 from authtrail.llm.components import components
 from authtrail.sources.scratch import stash
 
@@ -58,12 +59,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Rows that repeat an id count as one document and leave one row. Rows without an id stay.
+    Rows that repeat an id count as one document and leave the row whose text sorts first. Rows without an id stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
+    row_no, = unused_names(docs, "_row")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    named = docs.join(kept, "doc_id", "left_semi").withColumn(row_no, first).where(F.col(row_no) == 1)
+    return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:

@@ -30,7 +30,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from authtrail.llm.columns import unused_names
 from authtrail.llm.words import mix, span_hashes, text_blocks, window_hashes, word_spans
 
 NULL_ID = -(1 << 63)
@@ -75,15 +77,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Columns of ``docs`` with those names are replaced.
     """
-    spans = (repeated_spans(docs, window).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list("spans").alias("_spans")))
-    keyed = docs.drop("n_words", "n_removed", "kept_text", "_id", "_spans").withColumn(
-        "_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)))
-    joined = keyed.join(spans, F.col("_key") == F.col("_id"), "left").drop("_key", "_id")
-    out = joined.schema.fieldNames()[:-1]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields[:-1])
-    return joined.mapInArrow(lambda batches: _cut(batches, out),
-                             f"{schema}, n_words long, n_removed long, kept_text string")
+    kept = docs.drop("n_words", "n_removed", "kept_text")
+    own_id, key, found = unused_names(kept, "_id", "_key", "_spans")
+    spans = (repeated_spans(docs, window).groupBy(F.col("doc_id").alias(own_id))
+             .agg(F.collect_list("spans").alias(found)))
+    keyed = kept.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)))
+    joined = keyed.join(spans, F.col(key) == F.col(own_id), "left").drop(key, own_id)
+    out = joined.columns[:-1]
+    schema = T.StructType(joined.schema.fields[:-1]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    return joined.mapInArrow(lambda batches: _cut(batches, out), schema)
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
