@@ -10,7 +10,7 @@ from authtrail.llm.chat_format import ChatTemplate, format_conversations, read_t
 from authtrail.llm.mixing import mix_sources, repeat_documents, source_targets
 from authtrail.llm.quality_rules import apply_quality_rules, binomial_tail, text_statistics
 from authtrail.llm.token_counts import count_tokens, token_blocks
-from authtrail.llm.toxicity import Matcher, ToxicityModel, fit_toxicity, score_toxicity
+from authtrail.llm.toxicity import TOKEN, Matcher, ToxicityModel, fit_toxicity, quotations, score_toxicity
 
 
 def test_conversations_read_back_exactly(spark):
@@ -74,6 +74,24 @@ def test_toxicity_is_learned_and_quotation_counts_less(spark, make_docs, odd_row
     assert fit_toxicity(make_docs(rows), labels.limit(0)).terms == {}
 
 
+def test_terms_may_be_short_and_many(spark, make_docs):
+    words = [f"{a}{b}q" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"][:420]
+    rows = [(i, "plain words only" if i % 2 else " ".join(words)) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = fit_toxicity(make_docs([(i, f"{t} {i}") for i, t in rows]), labels, min_letters=3)
+    assert all(Matcher(model).find(w) == (model.terms[w], True) for w in words)
+
+
+def test_only_paired_marks_quote():
+    def quoted(text):
+        tokens = TOKEN.findall(text)
+        return [t for i, t in enumerate(tokens) if any(a < i < b for a, b in quotations(tokens))]
+
+    assert quoted('"one" two "three" four') == ["one", "three"]
+    assert quoted("\u201eeins\u201c zwei \u00abtrois\u00bb") == ["eins", "trois"]
+    assert quoted('a 5" pipe ' + "word " * 50 + '"said" end') == ["said"]
+
+
 def test_misspelled_inflected_forms_are_found(spark, make_docs):
     forms = ["dreckskerl", "dreckskerle", "dreckskerlen"]
     rows = [(i, f"plain words here {i} " + (forms[i // 5 % 3] if i % 5 == 0 else "friend")) for i in range(300)]
@@ -120,11 +138,13 @@ def test_sources_meet_their_targets(spark, make_docs, odd_rows):
     assert sorted(map(str, again.select("doc_id", "taken").collect())) == sorted(map(str, mixed.select("doc_id", "taken").collect()))
     copies = repeat_documents(mixed)
     assert copies.where("n_chars != length(text)").count() == 0
-    assert copies.select(F.sum(F.size(F.split("text", " ")))).first()[0] == mixed.agg(F.sum("taken")).first()[0]
+    words = copies.select(F.sum(F.size(F.split("text", " ")))).first()[0]
+    assert abs(words - mixed.agg(F.sum("taken")).first()[0]) <= 40  # half a document in each of two sources
     assert mix_sources(docs.limit(0)).count() == 0
 
 
-def test_a_copy_taken_in_part_keeps_its_layout(make_docs):
-    mixed = make_docs([(1, "  one\ttwo\n\nthree  four\nfive ")]).withColumn("size", F.lit(5)).withColumn("taken", F.lit(8))
-    out = {r.copy: (r.text, r.n_chars) for r in repeat_documents(mixed).collect()}
-    assert out == {1: ("  one\ttwo\n\nthree  four\nfive ", 28), 2: ("  one\ttwo\n\nthree", 16)}
+def test_copies_are_whole_texts(make_docs):
+    text = "  one\ttwo\n\nthree  four\nfive "
+    for taken, copies in ((2, 0), (3, 1), (5, 1), (7, 1), (8, 2)):
+        mixed = make_docs([(1, text)]).withColumn("size", F.lit(5)).withColumn("taken", F.lit(taken))
+        assert [(r.copy, r.text) for r in repeat_documents(mixed).orderBy("copy").collect()] == [(i + 1, text) for i in range(copies)]
