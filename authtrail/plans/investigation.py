@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from authtrail.functions import normalize
 from authtrail.functions.networks import address_bits, network_bits
-from authtrail.operators import habits, intrusion, networks, rules
+from authtrail.operators import groups, habits, identities, intrusion, networks, presence, rules
+from authtrail.session import fresh_dir
 from authtrail.sources.scratch import stash
 from authtrail.sources.tables import Tables
 
@@ -50,3 +51,25 @@ def attacking_networks(spark: SparkSession, root: str) -> DataFrame:
 def unusual_hours(spark: SparkSession, root: str) -> DataFrame:
     """Successful logons at a time of day when that account hardly ever logs on."""
     return habits.unusual_hours(stash(_prepared(spark, root, [4624]), "logons"), min_logons=50, window=60, max_percent=2)
+
+
+def session_presence(spark: SparkSession, root: str) -> DataFrame:
+    """How long someone was really at work in each interactive session."""
+    return presence.session_presence(Tables(spark, root).auth_events)
+
+
+def simultaneous_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which an account was in interactive use on several hosts at once."""
+    return presence.simultaneous_sessions(Tables(spark, root).auth_events)
+
+
+def group_additions(spark: SparkSession, root: str) -> DataFrame:
+    """Who put which account into which group, when it was created and when it next logged on."""
+    return groups.group_additions(Tables(spark, root).auth_events)
+
+
+def new_identities_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stores one summary per day, then estimates each day's accounts and addresses that no earlier day had."""
+    summaries = fresh_dir(spark, "daily-summaries")
+    identities.add_summaries(rules.prepare_events(Tables(spark, root).auth_events, subject=False), summaries)
+    return identities.new_identities(identities.read_summaries(spark, summaries))
