@@ -5,10 +5,11 @@ job drops late data behind a watermark. State lives where it scales:
 
 * de-duplication and first-seen pairs use Spark's own streaming state (one small entry
   per event identity or per account-address pair, spread over shuffle partitions);
-* burst rules and sessions keep their input history as a batch-keyed Parquet table and,
-  per micro-batch, recompute only what the new rows can change: the (key, time-bucket)
-  frames they fall into, or the logon IDs they touch. A hot account is therefore split
-  by time bucket exactly as in the batch rules, never held in one state group.
+* sessions keep the events of each logon ID in keyed state, one entry per day
+  (:mod:`authtrail.streaming.session_state`);
+* burst rules keep their input history as a batch-keyed Parquet table and, per micro-batch,
+  recount only the (key, time-bucket) frames that the new rows fall into. A hot account is
+  therefore split by time bucket exactly as in the batch rules, never held in one state group.
 
 Outputs are batch-keyed sinks (see :class:`BatchSink`); a finding or session whose
 value changes when late rows arrive is written again, and readers keep its latest
@@ -31,6 +32,7 @@ from authtrail.operators.events import IDENTITY
 from authtrail.operators.joins import bucket_of
 from authtrail.sources.tables import AUTH_EVENTS, EVENT_COLUMNS
 from authtrail.streaming.runner import BatchSink, read_event_stream, run_available, use_rocksdb_state
+from authtrail.streaming.session_state import NO_SESSION, PAIR_SCHEMA, session_changes
 
 FINDINGS_SCHEMA = T.StructType([
     T.StructField("rule", T.StringType()), T.StructField("severity", T.StringType()),
@@ -153,60 +155,30 @@ def final_findings(out: BatchSink) -> DataFrame:
         *rules.FINDING_COLUMNS)
 
 
-SESSION_INPUT = ["acquisition", "event_code", "target_user", "logon_id", "logon_type", "src_ip"]
-SESSION_HISTORY_SCHEMA = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("channel", T.StringType()),
-    T.StructField("record_id", T.LongType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("acquisition", T.StringType()),
-    T.StructField("event_code", T.IntegerType()), T.StructField("target_user", T.StringType()),
-    T.StructField("logon_id", T.StringType()), T.StructField("logon_type", T.IntegerType()),
-    T.StructField("src_ip", T.StringType()),
-])
-SESSIONS_SCHEMA = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("logon_id", T.StringType()),
-    T.StructField("account", T.StringType()), T.StructField("logon_type", T.IntegerType()),
-    T.StructField("src_ip", T.StringType()), T.StructField("logon_ts", T.TimestampType()),
-    T.StructField("logoff_ts", T.TimestampType()), T.StructField("logoff_code", T.IntegerType()),
-    T.StructField("duration_us", T.LongType()), T.StructField("status", T.StringType()),
-])
-
 MAX_OPEN_US = 7 * timefmt.US_PER_DAY
 
 
-def session_batch(spark: SparkSession, history: BatchSink, out: BatchSink, max_open_us: int,
-                  batch: DataFrame, batch_id: int) -> None:
-    """Re-pair every logon ID the new rows touch, over that ID's whole history."""
-    history.write(batch.select(*IDENTITY, *SESSION_INPUT), batch_id)
-    past = history.read(SESSION_HISTORY_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-    arrived = history.read(SESSION_HISTORY_SCHEMA).where(F.col("batch_id") == batch_id)
-    lid = normalize.logon_id("logon_id")
-    keys = arrived.select("host", lid.alias("_lid")).where(F.col("_lid").isNotNull()).distinct()
-    keyed = past.withColumn("_lid", lid).join(keys, ["host", "_lid"], "left_semi").drop("_lid")
-    rebuilt = sessions.split_long_sessions(sessions.pair_sessions(keyed), max_open_us)
-    loose = sessions.correlate_sessions(arrived.drop("batch_id").where(lid.isNull()))
-    out.write(rebuilt.unionByName(loose), batch_id)
-
-
 def stream_sessions(spark: SparkSession, source: str, work: str, max_open_us: int = MAX_OPEN_US,
                     max_files: int | None = None) -> DataFrame:
     """Sessions over arriving logons and logoffs; sessions open longer than the limit are split."""
     use_rocksdb_state(spark)
-    history = BatchSink(spark, f"{work}/history")
     out = BatchSink(spark, f"{work}/sessions")
-    unique = _unique(read_event_stream(spark, source, max_files), [4624, 4634, 4647], SESSION_INPUT)
-    writer = unique.writeStream.foreachBatch(
-        lambda df, bid: session_batch(spark, history, out, max_open_us, df, bid))
+    events = read_event_stream(spark, source, max_files).where(F.col("event_code").isin(4624, 4634, 4647))
+    writer = session_changes(events).writeStream.outputMode("append").foreachBatch(lambda df, bid: out.write(df, bid))
     run_available(writer, f"{work}/checkpoint")
-    return final_sessions(out)
+    return final_sessions(out, max_open_us)
 
 
-def final_sessions(out: BatchSink) -> DataFrame:
-    """Per logon ID, the sessions of the latest batch that re-paired it; unpaired rows as written."""
-    rows = out.read(SESSIONS_SCHEMA)
-    keyed = rows.where(F.col("logon_id").isNotNull())
-    latest = keyed.groupBy("host", "logon_id").agg(F.max("batch_id").alias("batch_id"))
-    current = keyed.join(latest, ["host", "logon_id", "batch_id"], "left_semi")
-    return current.unionByName(rows.where(F.col("logon_id").isNull())).select(*sessions.SESSION_COLUMNS)
+def final_sessions(out: BatchSink, max_open_us: int = MAX_OPEN_US) -> DataFrame:
+    """The sessions that each event's newest row stands for."""
+    rows = out.read(T._parse_datatype_string(PAIR_SCHEMA))
+    place = ["host", "channel", "record_id", "us", "logon_id"]
+    newest = rows.groupBy(*place).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in (*place, "batch_id")]), "batch_id").alias("s"))
+    current = newest.where(F.col("s.status") != NO_SESSION).select(
+        "host", "logon_id", "s.account", "s.logon_type", "s.src_ip", F.timestamp_micros("s.logon_us").alias("logon_ts"),
+        F.timestamp_micros("s.logoff_us").alias("logoff_ts"), "s.logoff_code",
+        (F.col("s.logoff_us") - F.col("s.logon_us")).alias("duration_us"), "s.status", "s.logoff_account")
+    return sessions.split_long_sessions(current, max_open_us)
 
 
 FIRST_SEEN_SCHEMA = T.StructType([
@@ -245,7 +217,11 @@ def stream_rdp_new_source(spark: SparkSession, source: str, work: str, known: Da
 ALERT_CODES = [4624, 4672, 4648, 4740, 4720]
 
 
+ALERTS_SCHEMA = T.StructType([*FINDINGS_SCHEMA.fields, T.StructField("channel", T.StringType()), T.StructField("copies", T.LongType())])
+
+
 def alert_batch(privileged: DataFrame | None, out: BatchSink, batch: DataFrame, batch_id: int) -> None:
+    """Alerts of new events. A further copy of an event is judged anew, and a row without a rule withdraws its alert."""
     base = _prepared(batch)
     parts = [
         rules.after_hours(base),
@@ -257,17 +233,23 @@ def alert_batch(privileged: DataFrame | None, out: BatchSink, batch: DataFrame,
     alerts = parts[0]
     for p in parts[1:]:
         alerts = alerts.unionByName(p)
-    out.write(alerts, batch_id)
+    # One event ID per rule, so an event has at most one alert.
+    judged = batch.select(*IDENTITY, "copies").join(alerts, ["host", "record_id", "ts"], "left")
+    out.write(judged.where(F.col("rule").isNotNull() | (F.col("copies") > 1)).select(ALERTS_SCHEMA.fieldNames()), batch_id)
 
 
 def stream_alert_feed(spark: SparkSession, source: str, work: str, privileged: DataFrame | None,
                       max_files: int | None = None) -> DataFrame:
-    """Single-event alerts on each newly seen event; every alert is written once."""
+    """Single-event alerts on each newly seen event, as its earliest acquisition's copy has it."""
     use_rocksdb_state(spark)
     out = BatchSink(spark, f"{work}/alerts")
-    unique = _unique(read_event_stream(spark, source, max_files), ALERT_CODES,
-                     ["event_code", "target_user", "subject_user", "src_ip"])
-    writer = unique.writeStream.foreachBatch(lambda df, bid: alert_batch(privileged, out, df, bid))
+    fields = ["event_code", "target_user", "subject_user", "src_ip"]
+    stream = read_event_stream(spark, source, max_files).where(F.col("event_code").isin(*ALERT_CODES))
+    first = F.min(F.struct(F.col("acquisition").isNull().alias("unnamed"), "acquisition", *fields)).alias("first")
+    earliest = stream.groupBy(*IDENTITY).agg(first, F.count("*").alias("copies")).select(
+        *IDENTITY, "copies", *[F.col(f"first.{f}").alias(f) for f in fields])
+    writer = earliest.writeStream.outputMode("update").foreachBatch(lambda df, bid: alert_batch(privileged, out, df, bid))
     run_available(writer, f"{work}/checkpoint")
-    return out.read(FINDINGS_SCHEMA).select(*rules.FINDING_COLUMNS)
-
+    columns = [c for c in rules.FINDING_COLUMNS if c not in IDENTITY]
+    newest = out.read(ALERTS_SCHEMA).groupBy(*IDENTITY).agg(F.max_by(F.struct(*columns), "copies").alias("alert"))
+    return newest.where(F.col("alert.rule").isNotNull()).select("*", "alert.*").select(*rules.FINDING_COLUMNS)
