@@ -10,7 +10,6 @@ from authtrail.operators import events as ev
 from authtrail.operators import sessions as ss
 from authtrail.operators.rules import HIGH, MEDIUM
 from authtrail.operators.stats import case_hosts
-from authtrail.sources.scratch import stash
 
 
 def _case_events(cases: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -25,7 +24,7 @@ def case_chronology(cases: DataFrame, events: DataFrame, findings: DataFrame) ->
     ``findings`` come from the whole fleet, since some rules count across hosts.
     """
     assigned, on_case = _case_events(cases, events)
-    recorded = stash(ev.merge_acquisitions(on_case), "case-events")
+    recorded = ev.stored_unique(on_case, "case-events")
     ends = [F.struct(*[F.col(f"{end}_{name}").alias(name) for name in ("channel", "record_id", "ts")]) for end in ("logon", "logoff")]
     in_session = (ss.pair_sessions(recorded).select("host", F.explode(F.array(*ends)).alias("_at"), "status", "duration_us")
                   .where(F.col("_at.ts").isNotNull())
@@ -46,6 +45,7 @@ def case_summary(cases: DataFrame, events: DataFrame, findings: DataFrame) -> Da
     Everything is counted per host first; only those counts are joined with the cases.
     """
     assigned, on_case = _case_events(cases, events)
+    on_case = ev.stored_unique(on_case, "case-events")
     activity = ev.unique_events(on_case).groupBy("host").agg(
         F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     closed = F.col("status") == "closed"

@@ -17,6 +17,15 @@ from authtrail.sources.tables import EVENT_COLUMNS
 IDENTITY = ["host", "channel", "record_id", "ts"]
 
 
+# Marks events that are unique already, so that reports over one stored copy shuffle it no further.
+UNIQUE = "_unique"
+
+
+def stored_unique(events: DataFrame, purpose: str) -> DataFrame:
+    """The events of :func:`merge_acquisitions`, stored once and marked as unique."""
+    return stash(merge_acquisitions(events), purpose).withColumn(UNIQUE, F.lit(True))
+
+
 def unique_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per event identity, projected to ``columns`` (identity always included).
 
@@ -28,6 +37,8 @@ def unique_events(events: DataFrame, columns: Sequence[str] | None = None) -> Da
     cols = list(dict.fromkeys(IDENTITY + list(columns or [])))
     if "acquisition" in cols or "event_data" in cols:
         raise ValueError("use merge_acquisitions to keep acquisition or event_data")
+    if UNIQUE in events.columns:
+        return events.select(*cols)
     first = Window.partitionBy(*IDENTITY).orderBy(F.col("acquisition").asc_nulls_last())
     return (events.select(*cols, "acquisition")
                   .withColumn("_copy", F.row_number().over(first))
@@ -184,14 +195,15 @@ NUMBERING_SLICE_US = 60 * timefmt.US_PER_SECOND
 
 
 def number_in_order(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), out: str = "position",
-                    slice_us: int = NUMBERING_SLICE_US) -> DataFrame:
+                    slice_us: int = NUMBERING_SLICE_US, slices: Column | None = None) -> DataFrame:
     """Number rows 1..n by ``order``, whose first column is a timestamp, per value of ``by``.
 
+    For another first column, ``slices`` gives the slice of a row; slices must sort as that column does.
     Rows are numbered within slices of time, and each slice starts at the count of those before it.
     Only that count, one row per slice, is ever in one task. The rows are stored first, since both
     the numbering and the counts read them.
     """
-    slice_of = F.coalesce(floor_div(F.unix_micros(order[0]), slice_us), F.lit(-(1 << 62)))  # nulls first, as in a sort
+    slice_of = slices if slices is not None else F.coalesce(floor_div(F.unix_micros(order[0]), slice_us), F.lit(-(1 << 62)))  # nulls first, as in a sort
     rows = stash(df.withColumn("_slice", slice_of), "numbered-rows")
     key = [*by, "_slice"]
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from authtrail.config import DEFAULT, RuleConfig
 from authtrail.functions import normalize, timefmt
+from authtrail.functions.networks import address_bits, network_bits
 from authtrail.operators import events as ev
 from authtrail.operators.bursts import bursts
 
@@ -137,12 +138,20 @@ def _rdp_events(events: DataFrame) -> DataFrame:
                         & F.col("src_ip").isNotNull())
 
 
-def _known_pairs(known: DataFrame | None) -> DataFrame | None:
+def without_known(pairs: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Rows whose account is not known to come from their address.
+
+    A known source may be an address or a range such as ``10.20.0.0/16`` or ``2001:db8::/32``.
+    """
     if known is None:
-        return None
-    return (known.select(normalize.account("account").alias("account"),
-                         normalize.address("src_ip").alias("src_ip"))
-                 .where(F.col("account").isNotNull() & F.col("src_ip").isNotNull()).distinct())
+        return pairs
+    listed = (known.select(normalize.account("account").alias("account"),
+                           normalize.address("src_ip").alias("src_ip"))
+                   .where(F.col("account").isNotNull() & F.col("src_ip").isNotNull()).distinct())
+    ranges = listed.where(F.col("src_ip").contains("/")).select(
+        F.col("account").alias("_account"), network_bits("src_ip").alias("_range")).where(F.col("_range").isNotNull())
+    return pairs.join(listed, ["account", "src_ip"], "left_anti").join(
+        ranges, (F.col("account") == F.col("_account")) & address_bits("src_ip").startswith(F.col("_range")), "left_anti")
 
 
 def _first_of_new_pairs(rdp: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -154,10 +163,7 @@ def _first_of_new_pairs(rdp: DataFrame, known: DataFrame | None) -> DataFrame:
     first = (rdp.groupBy("account", "src_ip")
                 .agg(F.min(F.struct("ts", "host", "record_id")).alias("_first"))
                 .select("account", "src_ip", "_first.ts", "_first.host", "_first.record_id"))
-    pairs = _known_pairs(known)
-    if pairs is not None:
-        first = first.join(pairs, ["account", "src_ip"], "left_anti")
-    return first
+    return without_known(first, known)
 
 
 def rdp_new_source(events: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -201,9 +201,7 @@ def stream_rdp_new_source(spark: SparkSession, source: str, work: str, known: Da
     rdp = stream.select("ts", "host", "record_id", normalize.account("target_user").alias("account"),
                         normalize.address("src_ip").alias("src_ip"))
     rdp = rdp.where(F.col("account").isNotNull() & F.col("src_ip").isNotNull())
-    pairs = rules._known_pairs(known)
-    if pairs is not None:
-        rdp = rdp.join(pairs, ["account", "src_ip"], "left_anti")
+    rdp = rules.without_known(rdp, known)
     first = (rdp.groupBy("account", "src_ip").agg(F.min(F.struct("ts", "host", "record_id")).alias("_f"))
                 .select("account", "src_ip", "_f.ts", "_f.host", "_f.record_id"))
     writer = first.writeStream.outputMode("update").foreachBatch(lambda df, bid: out.write(df, bid))

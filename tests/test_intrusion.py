@@ -87,6 +87,20 @@ def test_the_most_specific_range_applies(spark):
     assert {tuple(r) for r in out.collect()} == {(n, a, b, len(c), len(d)) for n, (a, b, c, d) in expected.items()}
 
 
+def test_known_sources_may_be_ranges(spark):
+    rng = random.Random(6)
+    listed = [("a", "10.0.4.0/22"), ("A ", "203.0.0.9"), ("b", "2001:db8:0:1::/64"), ("b", "10.0.0.0/33"), ("a", None), (None, "10.0.0.0/8")]
+    rows = [event(i, at(i), 4778, target_user=rng.choice("ab"), src_ip=a) for i, a in enumerate(random_addresses(rng, 200))]
+    out = rules.rdp_new_source(rules.prepare_events(events_df(spark, rows), subject=False), spark.createDataFrame(listed, "account string, src_ip string"))
+
+    def is_known(account, address):
+        nets = [ipaddress.ip_network(n) for who, n in (("a", "10.0.4.0/22"), ("a", "203.0.0.9"), ("b", "2001:db8:0:1::/64")) if who == account]
+        return any(parsed(address) in n for n in nets if parsed(address))
+
+    expected = {(r["target_user"], r["src_ip"]) for r in rows if r["src_ip"] != "-" and not is_known(r["target_user"], r["src_ip"])}
+    assert {(r.account, r.src_ip) for r in out.collect()} == expected
+
+
 @pytest.mark.parametrize("percent", [1, 7, 30])
 def test_attacking_networks_are_the_narrowest(spark, percent):
     rows = [event(i, at(i), 4625, target_user=f"u{i % 5}", src_ip=a) for i, a in enumerate(random_addresses(random.Random(percent), 400))]

@@ -6,6 +6,7 @@ import os
 import struct
 import tempfile
 from datetime import datetime, timezone
+from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
@@ -163,6 +164,18 @@ def test_report_parts_hold_every_row_and_escape_hostile_names(spark):
     assert html.index("<h2>case</h2>") < html.index("<h2>findings</h2>")
 
 
+def test_report_charts_events_per_day(spark):
+    days = ["2026-09-01"] * 4 + ["2026-09-03"]
+    rows = [("C-1", "h", "timeline", 7, f"{d} 10:0{i}", ["time"], [f"{d} 10:0{i}"]) for i, d in enumerate(days)]
+    sections = spark.createDataFrame(rows, "case_number string, host string, section string, section_order int, "
+                                           "sort_key string, header array<string>, cells array<string>")
+    first, second = report.render_reports(sections, rows_per_part=3).orderBy("part").collect()
+    svg = ElementTree.fromstring(first.html[first.html.index("<svg"):first.html.index("</svg>") + 6])
+    bars = [(int(b.get("x")), int(b.get("y")) + int(b.get("height")), int(b.get("height")), b[0].text) for b in svg.iter("rect")]
+    assert bars == [(0, 120, 100, "2026-09-01: 4 event(s)"), (28, 120, 25, "2026-09-03: 1 event(s)")]
+    assert [t.text for t in svg.iter("text")] == ["busiest day: 4", "2026-09-01", "2026-09-03"] and "<svg" not in second.html
+
+
 def test_report_sections_cover_every_case_host(spark, small_root):
     from authtrail.plans.report import case_report_tables
     out = case_report_tables(spark, small_root).cache()
