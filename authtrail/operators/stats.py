@@ -6,7 +6,7 @@ shuffle and a final one after it; a hot account costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authtrail.functions import catalogue, normalize, timefmt
@@ -63,17 +63,21 @@ def stats_by_hour(events: DataFrame) -> DataFrame:
 TIME_GRAINS = ["minute", "hour", "day", "week", "month"]
 
 
+def time_bucket(grain: str, tz: str = "UTC") -> Column:
+    """The start of the event's minute, hour, day, week or month on the wall clock of ``tz``."""
+    if grain not in TIME_GRAINS:
+        raise ValueError(f"grain must be one of {TIME_GRAINS}")
+    return F.date_trunc(grain, timefmt.local_wallclock("ts", F.lit(tz))).cast("timestamp_ntz")
+
+
 def stats_by_time(events: DataFrame, grain: str = "hour", tz: str = "UTC") -> DataFrame:
     """Events per time bucket and event ID, buckets cut on the wall clock of ``tz``.
 
     ``bucket`` is the bucket's start as local wall-clock time (``timestamp_ntz``), so a
     day or a week starts at local midnight, daylight saving applied.
     """
-    if grain not in TIME_GRAINS:
-        raise ValueError(f"grain must be one of {TIME_GRAINS}")
     u = ev.unique_events(events, ["event_code"])
-    local = timefmt.local_wallclock("ts", F.lit(tz))
-    return (u.groupBy(F.date_trunc(grain, local).cast("timestamp_ntz").alias("bucket"), "event_code")
+    return (u.groupBy(time_bucket(grain, tz).alias("bucket"), "event_code")
              .agg(F.count(F.lit(1)).alias("events")))
 
 

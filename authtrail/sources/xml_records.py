@@ -7,7 +7,7 @@ are set aside for quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,17 +134,43 @@ def parse_events(raw: DataFrame) -> DataFrame:
     return typed_events(parse_raw(raw))
 
 
-def read_exported_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed events from exported XML files, with many Event elements each.
+RECORD_TAG = "<Event"
+
+
+def exported_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records (host, acquisition, path, xml, error) from exported XML files, with many Event elements each.
 
-    The files lie in ``<folder>/host=<host>/acquisition=<acquisition>``, which gives those two columns.
-    Elements without a readable event ID, record number or time are left out.
+    The files lie in ``<folder>/host=<host>/acquisition=<acquisition>``, which gives those two columns. A record runs from
+    its start tag to the next one or to the root's end tag, so a damaged record never takes the one after it along.
+
+    Files are read in blocks. Text is cut wherever a tag begins like the record's, and the pieces of a record are put together
+    again: records are numbered within their block, and a small count per block says where its numbers start.
     """
-    places = [T.StructField(name, _S) for name in ("host", "acquisition")]
-    records = (spark.read.schema(T.StructType([*EVENT_XML_SCHEMA.fields, *places]))
-               .options(**XML_OPTIONS, rowTag="Event").xml(folder))
-    elements = records.select("host", "acquisition", F.struct(*EVENT_XML_SCHEMA.fieldNames()).alias("_x"))
-    return typed_events(_event_columns(elements, F.lit(True)))
+    places = [T.StructField(name, _S) for name in ("value", "host", "acquisition")]
+    block = ["path", "start"]
+    pieces = (spark.read.schema(T.StructType(places)).option("lineSep", RECORD_TAG).text(folder)
+              .select("value", "host", "acquisition", F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"))
+              .withColumn("begins", F.col("value").rlike(r"^[\s>]").cast("long")))
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.groupBy(*block).agg(F.sum("begins").alias("n")).select(*block, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    own = F.sum("begins").over(Window.partitionBy(*block).orderBy("at"))
+    records = (pieces.withColumn("own", own).join(offsets, block).withColumn("number", F.col("own") + F.col("earlier"))
+               .where(F.col("number") > 0).groupBy("host", "acquisition", "path", "number")
+               .agg(F.array_sort(F.collect_list(F.struct("start", "at", "value"))).alias("pieces")))
+    text = F.concat(F.lit(RECORD_TAG), F.array_join(F.col("pieces")["value"], RECORD_TAG))
+    text = F.btrim(F.regexp_replace(text, r"(?s)</Events.*$", ""), F.lit(normalize.EDGE_SPACE))
+    return records.select("host", "acquisition", "path", text.alias("xml"), F.lit(None).cast("string").alias("error"))
+
+
+def read_exported_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events from exported XML files; see :func:`exported_records`. Damaged records are left out."""
+    return parse_events(exported_records(spark, folder))
+
+
+def exported_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """(host, acquisition, xml): the records of exported XML files that cannot be read."""
+    return parse_raw(exported_records(spark, folder)).where(~F.col("_ok")).select("host", "acquisition", "xml")
 
 
 def split_errors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

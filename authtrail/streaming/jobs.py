@@ -20,13 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authtrail.config import DEFAULT
 from authtrail.functions import normalize, timefmt
-from authtrail.operators import rules, sessions
+from authtrail.operators import rules, sessions, stats
 from authtrail.operators.bursts import bucket_width_us, frame_counts
 from authtrail.operators.events import IDENTITY
 from authtrail.operators.joins import bucket_of
@@ -57,21 +57,28 @@ def ingest_dedup(spark: SparkSession, source: str, work: str, max_files: int | N
     return spark.read.schema(AUTH_EVENTS).parquet(sink).select(*EVENT_COLUMNS)
 
 
-HOURLY_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("event_code", T.IntegerType()),
-                              T.StructField("events", T.LongType())])
-
-
 def hourly_stats(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Running events per UTC hour and event ID; late rows update their hour."""
+    return _running_counts(spark, source, work, timefmt.utc_hour("ts").alias("hour"), T.TimestampType(), max_files)
+
+
+def running_stats(spark: SparkSession, source: str, work: str, grain: str = "hour", tz: str = "UTC",
+                  max_files: int | None = None) -> DataFrame:
+    """Running events per minute, hour, day, week or month of a time zone and event ID, as ``stats_by_time`` has them."""
+    return _running_counts(spark, source, work, stats.time_bucket(grain, tz).alias("bucket"), T.TimestampNTZType(), max_files)
+
+
+def _running_counts(spark: SparkSession, source: str, work: str, bucket: Column, kind: T.DataType, max_files: int | None) -> DataFrame:
     use_rocksdb_state(spark)
-    sink = BatchSink(spark, f"{work}/hourly")
+    sink = BatchSink(spark, f"{work}/counts")
     counts = (_unique(read_event_stream(spark, source, max_files), None, ["event_code"])
-              .groupBy(timefmt.utc_hour("ts").alias("hour"), "event_code")
-              .agg(F.count(F.lit(1)).alias("events")))
+              .groupBy(bucket, "event_code").agg(F.count(F.lit(1)).alias("events")))
+    name = counts.columns[0]
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: sink.write(df, bid))
     run_available(writer, f"{work}/checkpoint")
-    # Counts only grow, so the latest version of an hour is its largest.
-    return sink.read(HOURLY_SCHEMA).groupBy("hour", "event_code").agg(F.max("events").alias("events"))
+    # Counts only grow, so the latest version of a bucket is its largest.
+    schema = T.StructType().add(name, kind).add("event_code", T.IntegerType()).add("events", T.LongType())
+    return sink.read(schema).groupBy(name, "event_code").agg(F.max("events").alias("events"))
 
 
 class BurstSpec:

@@ -167,6 +167,29 @@ def test_exported_files_give_the_records_with_their_text_whole(spark):
     assert (second.target_user, second.src_ip) == ("eve", "10.0.0.7")
 
 
+def test_records_after_a_damaged_one_are_read(spark):
+    # Made-up records; the second and the last are cut short.
+    whole = [('<Event xmlns="x"><System><EventID>4624</EventID><TimeCreated SystemTime="2026-09-21T01:14:58Z"/>'
+              f'<EventRecordID>{i}</EventRecordID><Channel>Security</Channel></System><EventData><Data Name="A">&lt;Event&gt;</Data></EventData></Event>') for i in range(40)]
+    written = [w[:60 + i] if i % 7 == 1 or i == 39 else w for i, w in enumerate(whole)]
+    folder = tempfile.mkdtemp(prefix="damaged-", dir=os.environ.get("TMPDIR", "/tmp"))
+    place = f"{folder}/host=h/acquisition=a"
+    os.makedirs(place)
+    with open(f"{place}/Security.xml", "w", encoding="utf-8") as out:
+        out.write("<?xml version='1.0'?>\n<Events>\n" + "\n".join(written) + "\n</Events>\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for block in ("700", before):  # blocks much smaller than the file, then one block
+            spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+            good = xml_records.read_exported_events(spark, folder).collect()
+            assert sorted(r.record_id for r in good) == [i for i, w in enumerate(written) if w == whole[i]]
+            assert {r.event_data["A"] for r in good} == {"<Event>"}
+            bad = xml_records.exported_errors(spark, folder).collect()
+            assert sorted(r.xml for r in bad) == sorted(w.strip() for i, w in enumerate(written) if w != whole[i])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_round_trip_of_awkward_text(spark):
     # Made-up names for the test: markup, a formula, commas, quotes and line breaks.
     names = ['=HYPERLINK("x")', 'a,b', 'say "hi"', 'two\nlines', '+1', '@x', '\tx', '-', '', None, 'plain']

@@ -216,3 +216,10 @@ def test_a_damaged_control_set_gives_null(spark):
     values = spark.createDataFrame(rows, "host string, acquisition string, hive string, key_path string, key_modified timestamp, "
                                          "value_name string, value_type long, data binary, error string")
     assert {r.host: r.control_set for r in registry.system_metadata(values).collect()} == {"h1": 1, "h2": None}
+
+
+def test_stamps_read_back_from_names(spark):
+    df = spark.createDataFrame([("Security.evtx", datetime(2026, 10, 1, 2, 3, 4)), ("SAM", datetime(1999, 12, 31, 23, 59, 59))], "name string, at timestamp_ntz")
+    out = df.select("*", evidence.stamped_name(F.col("name"), F.col("at")).alias("full")).select("*", evidence.stamp_of("full").alias("back"), evidence.artifact_of("full").alias("stem")).collect()
+    assert [r.full for r in out] == ["Security_20261001_020304.evtx", "SAM_19991231_235959"]
+    assert all(r.back == r["at"] for r in out) and [r.stem for r in out] == ["Security", "SAM"]

@@ -66,6 +66,13 @@ def test_hourly_stats_equal_batch(spark, root, arrivals):
     assert rows_of(out, cols) == rows_of(batch, cols)
 
 
+def test_weekly_stats_of_a_zone_equal_batch(spark, root, arrivals):
+    from authtrail.operators import stats
+    out = run_in_two_halves(arrivals, lambda s, w: jobs.running_stats(spark, s, w, "week", "Europe/Berlin", max_files=3))
+    batch = stats.stats_by_time(Tables(spark, root).auth_events, "week", "Europe/Berlin")
+    assert rows_of(out, batch.columns) == rows_of(batch, batch.columns)
+
+
 @pytest.mark.parametrize("spec, rule", [
     (jobs.BRUTE_FORCE, lambda e: rules.brute_force(e)),
     (jobs.MASS_ACCOUNT_CHANGE, lambda e: rules.mass_account_change(e)),
