@@ -2,7 +2,8 @@
 
 A rule rejects a document when one of its text statistics is above a cutoff. The cutoff is chosen
 per stratum from labelled documents so that, with probability ``1 - delta`` over the labels, at
-most a share ``alpha`` of each stratum's good documents is rejected by all rules together.
+most a share ``alpha`` of each stratum's good documents is rejected by all cutoffs together. The base
+rules are fixed and carry no such guarantee; what they reject comes on top.
 
 For each rule the cutoffs are tried from the most lenient to the strictest. A cutoff is certified
 while an exact binomial test rejects "more than alpha / rules of the good documents lie above it";
