@@ -178,7 +178,7 @@ def stream_sessions(spark: SparkSession, source: str, work: str, max_open_us: in
 
 def final_sessions(out: BatchSink, max_open_us: int = MAX_OPEN_US) -> DataFrame:
     """The sessions that each event's newest row stands for."""
-    rows = out.read(T._parse_datatype_string(PAIR_SCHEMA))
+    rows = out.read(T.StructType.fromDDL(PAIR_SCHEMA))
     place = ["host", "channel", "record_id", "us", "logon_id"]
     newest = rows.groupBy(*place).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in (*place, "batch_id")]), "batch_id").alias("s"))
     current = newest.where(F.col("s.status") != NO_SESSION).select(
