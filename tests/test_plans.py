@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from authtrail.operators import report as operator
 from authtrail.plans import analysis, detection, evidence, registry, report
 
 
@@ -70,3 +71,9 @@ def test_scratch_tables_are_dropped_but_results_stay(spark):
         assert os.path.isdir(folder)
     assert not os.path.exists(folder)
     assert (outside.count(), result.count()) == (3, 3)
+
+
+def test_report_rows_are_not_joined_with_charts(spark):
+    sections = spark.createDataFrame([("C-1", "h", "case", 1, "", ["a"], ["b"])], "case_number string, host string, section string, "
+                                     "section_order int, sort_key string, header array<string>, cells array<string>")
+    assert "LeftOuter" not in plan_of(operator.render_reports(sections))
