@@ -123,6 +123,22 @@ def test_snapshots_refuse_to_overwrite(spark, small_root):
     assert not [n for n in os.listdir(folder) if n.startswith("_staging")]
 
 
+def test_one_task_writes_all_dates_of_an_acquisition(spark, small_root):
+    folder = tempfile.mkdtemp(prefix="snap-", dir=os.environ.get("TMPDIR", "/tmp"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        store.write_snapshots(Tables(spark, small_root).auth_events, folder)
+    finally:
+        spark.conf.set(coalesce, "true")
+    tasks = {}
+    for path, _, files in os.walk(folder):
+        for name in files:
+            if name.startswith("part-"):
+                tasks.setdefault(path.partition("acquisition=")[2].partition("/")[0], set()).add(name[:10])
+    assert len(set.union(*tasks.values())) > 1 and all(len(t) == 1 for t in tasks.values())
+
+
 @pytest.mark.parametrize("merge", [False, True])
 def test_a_run_stopped_before_publishing_leaves_no_trace_and_can_be_repeated(spark, small_root, monkeypatch, merge):
     folder = tempfile.mkdtemp(prefix="stop-", dir=os.environ.get("TMPDIR", "/tmp"))
