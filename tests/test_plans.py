@@ -73,6 +73,14 @@ def test_scratch_tables_are_dropped_but_results_stay(spark):
     assert (outside.count(), result.count()) == (3, 3)
 
 
+def test_store_rows_move_once_before_they_are_written(spark, root):
+    from authtrail.sources import store
+    from authtrail.sources.tables import Tables
+
+    plan = plan_of(store.earliest_copies(store.with_event_date(Tables(spark, root).auth_events)))
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(event_date" in plan
+
+
 def test_report_rows_are_not_joined_with_charts(spark):
     sections = spark.createDataFrame([("C-1", "h", "case", 1, "", ["a"], ["b"])], "case_number string, host string, section string, "
                                      "section_order int, sort_key string, header array<string>, cells array<string>")
