@@ -32,9 +32,12 @@ def case_chronology(cases: DataFrame, events: DataFrame, findings: DataFrame) ->
     flagged = findings.groupBy("host", "record_id", "ts").agg(
         F.array_sort(F.collect_set("rule")).alias("rules"),
         F.when(F.bool_or(F.col("severity") == HIGH), HIGH).otherwise(MEDIUM).alias("severity"))
-    told = (recorded.join(in_session, ev.IDENTITY, "left").join(flagged, ["host", "record_id", "ts"], "left")
+    # Only what marks an event is joined and numbered; its fields follow once its place is known.
+    told = (recorded.select(*ev.IDENTITY).join(in_session, ev.IDENTITY, "left").join(flagged, ["host", "record_id", "ts"], "left")
             .withColumn("rules", F.coalesce("rules", F.array().cast("array<string>"))).join(assigned, "host"))
-    return ev.number_in_order(told, ["ts", "host", "record_id", "channel"], by=["case_number"]).select(
+    placed = ev.number_in_order(told, ["ts", "host", "record_id", "channel"], by=["case_number"])
+    fields = recorded.select(*[F.col(c).alias(f"_{c}") for c in ev.IDENTITY], "event_code", "event_data")
+    return placed.join(fields, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ev.IDENTITY]).select(
         "case_number", "position", "host", "channel", "record_id", "ts", "event_code", "event_data",
         "session_status", "session_duration_us", "rules", "severity")
 

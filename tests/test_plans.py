@@ -73,6 +73,16 @@ def test_scratch_tables_are_dropped_but_results_stay(spark):
     assert (outside.count(), result.count()) == (3, 3)
 
 
+def test_chronology_numbers_events_without_their_fields(spark, root, monkeypatch):
+    from authtrail.operators import events as ev
+    from authtrail.sources.scratch import stash
+
+    stored = {}
+    monkeypatch.setattr(ev, "stash", lambda df, purpose: stored.update({purpose: df.columns}) or stash(df, purpose))
+    assert "event_data" in report.case_chronology(spark, root).columns
+    assert "event_data" in stored["case-events"] and "event_data" not in stored["numbered-rows"]
+
+
 def test_store_rows_move_once_before_they_are_written(spark, root):
     from authtrail.sources import store
     from authtrail.sources.tables import Tables
