@@ -84,7 +84,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     table = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*own)).alias("key"))
     probes = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*near)).alias("key"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return table.join(probes, (table["key"] == probes["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
+    # Both sides are many times larger than their source, from which Spark would judge whether one can be broadcast.
+    return table.hint("merge").join(probes, (table["key"] == probes["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def _segment_key(index: int, low: int, width: int) -> Column:
