@@ -5,7 +5,7 @@ job drops late data behind a watermark. State lives where it scales:
 
 * de-duplication and first-seen pairs use Spark's own streaming state (one small entry
   per event identity or per account-address pair, spread over shuffle partitions);
-* sessions keep the events of each logon ID in keyed state, one entry per day
+* sessions keep the events of neighbouring logon IDs in keyed state, one entry per period
   (:mod:`authtrail.streaming.session_state`);
 * burst rules keep their input history as a batch-keyed Parquet table and, per micro-batch,
   recount only the (key, time-bucket) frames that the new rows fall into. A hot account is

@@ -1,13 +1,17 @@
-"""Sessions over arriving logons and logoffs, with the events of each logon ID in keyed streaming state.
+"""Sessions over arriving logons and logoffs, with the events of neighbouring logon IDs in keyed streaming state.
 
 Two stateful steps:
 
 * :class:`EarliestCopy` holds, per event, the copy from the earliest acquisition. When an earlier one arrives late and
   says something else, it withdraws the old copy and passes on the new one.
-* :class:`SessionPairs` holds each host's events per logon ID, one state entry per day. New rows re-pair only the stretch they can
-  change: from the last logon before their day to the first logon after it. No batch reads any other history, however
+* :class:`SessionPairs` holds each host's events per logon ID and period. New rows re-pair only the stretch they can
+  change: from the last logon before their period to the first logon after it. No batch reads any other history, however
   late its rows are, and the logon ID that all of a host's services share is read a few days at a time.
 
+Each read or write of state is a call from Python to the state store, which takes longer than pairing the events. So a state
+entry holds a block of ``RECORDS`` record numbers, or the logon IDs that differ only in their last four digits. Hosts hand out
+both in ascending order, so the events of a block also arrive together. Low logon IDs are reused all the time and have an entry of their own per day.
+
 Every event of a re-paired stretch gives one output row, so the newest row of an event replaces all earlier ones.
 """
 
@@ -16,14 +20,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from authtrail.functions import catalogue, normalize, timefmt
 
-IDENTITY = ["host", "channel", "record_id", "us"]
 FIELDS = ["event_code", "logon_id", "account", "logon_type", "src_ip"]
 CHANGE_SCHEMA = ("host string, channel string, record_id long, us long, event_code int, logon_id string, account string, "
                  "logon_type int, src_ip string, added boolean")
@@ -34,77 +37,100 @@ CHANGE = Row(*(c.split()[0] for c in CHANGE_SCHEMA.split(", ")))
 PAIR = Row(*(c.split()[0] for c in PAIR_SCHEMA.split(", ")))
 # The status of logoffs that close or follow another session, and of withdrawn events.
 NO_SESSION = "none"
+RECORDS = 256
+# Ends the names of groups that hold a range of logon IDs, whose events are few enough for longer periods.
+RANGE = "*"
+RANGE_PERIOD_US = 32 * timefmt.US_PER_DAY
+TEXT = T.StructType([T.StructField("value", T.StringType())])
 
 
 class EarliestCopy(StatefulProcessor):
-    """Per event: the earliest acquisition's copy, as changes to what was passed on before."""
+    """Per event of a block of record numbers: the earliest acquisition's copy, as changes to what was passed on before."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.copy = handle.getValueState("copy", T.StructType([T.StructField("value", T.StringType())]))
+        self.copies = handle.getValueState("copies", TEXT)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        old = json.loads(self.copy.get()[0]) if self.copy.exists() else None
-        best = min(([r.acquisition, *(r[f] for f in FIELDS)] for r in rows), key=lambda c: (c[0] is None, c[0] or ""))
-        if old is not None and (old[0] is None, old[0] or "") <= (best[0] is None, best[0] or ""):
-            return
-        self.copy.update((json.dumps(best),))
-        if old is None or old[1:] != best[1:]:
-            if old is not None:
-                yield CHANGE(*key, *old[1:], False)
-            yield CHANGE(*key, *best[1:], True)
+        host, channel, _ = key
+        stored = self.copies.get()
+        before = {(record_id, us): copy for record_id, us, *copy in json.loads(stored[0])} if stored else {}
+        now = dict(before)
+        for r in rows:
+            place, copy = (r.record_id, r.us), [r.acquisition, *(r[f] for f in FIELDS)]
+            if place not in now or _age(copy) < _age(now[place]):
+                now[place] = copy
+        changed = [place for place, copy in now.items() if before.get(place) is not copy]
+        if changed:
+            self.copies.update((json.dumps([[*place, *copy] for place, copy in now.items()]),))
+        for place in changed:
+            old, new = before.get(place), now[place]
+            if old is None or old[1:] != new[1:]:
+                if old is not None:
+                    yield CHANGE(host, channel, *place, *old[1:], False)
+                yield CHANGE(host, channel, *place, *new[1:], True)
 
     def close(self) -> None:
         pass
 
 
+def _age(copy: list) -> tuple[bool, str]:
+    """Orders copies by acquisition, unnamed ones last."""
+    return copy[0] is None, copy[0] or ""
+
+
 class SessionPairs(StatefulProcessor):
     """Per host and logon ID: each logon with the first logoff before the next logon."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        text = T.StructType([T.StructField("value", T.StringType())])
-        self.days = handle.getMapState("days", T.StructType([T.StructField("day", T.LongType())]), text)
-        # Which days have events, and whether a logon is among them.
-        self.index = handle.getValueState("index", text)
+        self.periods = handle.getMapState("periods", T.StructType([T.StructField("period", T.LongType())]), TEXT)
+        # Per logon ID: which periods have events, and whether a logon is among them.
+        self.index = handle.getValueState("index", TEXT)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        host = key[0]
-        index = {int(d): has for d, has in json.loads(self.index.get()[0]).items()} if self.index.exists() else {}
-        loaded: dict[int, list] = {}
-
-        def day(number: int) -> list:
+        host, group = key
+        width = RANGE_PERIOD_US if group.endswith(RANGE) else timefmt.US_PER_DAY
+        stored = self.index.get()
+        index = {name: {int(n): has for n, has in has_logon.items()} for name, has_logon in json.loads(stored[0]).items()} if stored else {}
+        written = {number for has_logon in index.values() for number in has_logon}
+        loaded: dict[int, dict[str, list]] = {}
+
+        def period(number: int) -> dict[str, list]:
             if number not in loaded:
-                loaded[number] = json.loads(self.days.getValue((number,))[0]) if number in index else []
+                loaded[number] = json.loads(self.periods.getValue((number,))[0]) if number in written else {}
             return loaded[number]
 
-        touched, withdrawn, logon_id = set(), set(), None
+        touched, withdrawn = set(), set()
         for r in sorted(rows, key=lambda r: r.added):  # withdraw first
-            number, event = r.us // timefmt.US_PER_DAY, [r.us, r.record_id, r.channel, r.event_code, r.account, r.logon_type, r.src_ip]
-            logon_id = r.logon_id
-            touched.add(number)
+            name, number = r.logon_id or "", r.us // width
+            event = [r.us, r.record_id, r.channel, r.event_code, r.account, r.logon_type, r.src_ip]
+            events = period(number).setdefault(name, [])
+            touched.add((name, number))
             if r.added:
-                day(number).append(event)
-                withdrawn.discard(tuple(event[:3]))
+                events.append(event)
+                withdrawn.discard((name, *event[:3]))
             else:
-                day(number).remove(event)
-                withdrawn.add(tuple(event[:3]))
-        for number in touched:
-            events = day(number)
+                events.remove(event)
+                withdrawn.add((name, *event[:3]))
+        for name, number in touched:
+            events = period(number)[name]
             events.sort(key=lambda e: e[:3])
-            self.days.updateValue((number,), (json.dumps(events),))
-            index[number] = any(e[3] == catalogue.LOGON for e in events)
+            index.setdefault(name, {})[number] = any(e[3] == catalogue.LOGON for e in events)
+        for number in {number for _, number in touched}:
+            self.periods.updateValue((number,), (json.dumps(period(number)),))
         self.index.update((json.dumps(index),))
 
         out = {place: [None] * 7 + [NO_SESSION] for place in withdrawn}
-        with_logon = [d for d, has in index.items() if has]
-        for number in touched:
-            first = max((d for d in with_logon if d < number), default=min(index))
-            last = min((d for d in with_logon if d > number), default=max(index))
-            events = [e for d in sorted(index) if first <= d <= last for e in day(d)]
-            # The last day's first logon begins sessions that the new rows cannot change.
-            end = next((i for i, e in enumerate(events) if e[3] == catalogue.LOGON and e[0] // timefmt.US_PER_DAY > number), len(events))
-            out |= pair_events(events[:end], whole_start=first == min(index))
-        for (us, record_id, channel), session in out.items():
-            yield PAIR(key[0], channel, record_id, us, logon_id, *session)
+        for name, number in touched:
+            has_logon = index[name]
+            first = max((n for n, has in has_logon.items() if has and n < number), default=min(has_logon))
+            last = min((n for n, has in has_logon.items() if has and n > number), default=max(has_logon))
+            events = [e for n in sorted(has_logon) if first <= n <= last for e in period(n)[name]]
+            # The last period's first logon begins sessions that the new rows cannot change.
+            end = next((i for i, e in enumerate(events) if e[3] == catalogue.LOGON and e[0] // width > number), len(events))
+            paired = pair_events(events[:end], whole_start=first == min(has_logon))
+            out |= {(name, *place): session for place, session in paired.items()}
+        for (name, us, record_id, channel), session in out.items():
+            yield PAIR(host, channel, record_id, us, name or None, *session)
 
     def close(self) -> None:
         pass
@@ -137,8 +163,15 @@ def session_changes(events: DataFrame) -> DataFrame:
         "host", "channel", "record_id", F.unix_micros("ts").alias("us"), "acquisition", "event_code",
         normalize.logon_id("logon_id").alias("logon_id"), normalize.account("target_user").alias("account"), "logon_type",
         normalize.address("src_ip").alias("src_ip"))
-    changes = copies.groupBy(*IDENTITY).transformWithState(EarliestCopy(), CHANGE_SCHEMA, "Append", "None")
-    # An event without a logon ID cannot be paired and has a group of its own.
-    group = F.coalesce("logon_id", F.concat_ws("|", F.lit(""), "channel", "record_id", "us"))
-    return (changes.withColumn("group", group).groupBy("host", "group")
+    block = F.floor(F.col("record_id") / RECORDS)
+    changes = copies.withColumn("block", block).groupBy("host", "channel", "block").transformWithState(
+        EarliestCopy(), CHANGE_SCHEMA, "Append", "None")
+    return (changes.withColumn("group", _group()).groupBy("host", "group")
             .transformWithState(SessionPairs(), PAIR_SCHEMA, "Append", "None"))
+
+
+def _group() -> Column:
+    """The range of logon IDs that an event belongs to. An event without a logon ID cannot be paired and has a group of its own."""
+    logon_id = F.col("logon_id")
+    own = F.coalesce(logon_id, F.concat_ws("|", F.lit(""), "channel", "record_id", "us"))
+    return F.when(logon_id.rlike("^0x[0-9a-f]{5,}$"), F.concat(F.regexp_replace(logon_id, "....$", ""), F.lit(RANGE))).otherwise(own)

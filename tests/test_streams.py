@@ -8,12 +8,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from authtrail.operators import events as ev
 from authtrail.operators import rules
 from authtrail.operators import sessions as ss
 from authtrail.sources.tables import Tables, table_path
 from authtrail.streaming import jobs
+from authtrail.streaming.session_state import EarliestCopy, SessionPairs
 from builders import at, event, events_df
 from oracle import canonical
 
@@ -91,6 +93,49 @@ def test_sessions_stream_equals_batch(spark, root, arrivals):
     assert rows_of(out, ss.SESSION_COLUMNS) == rows_of(batch, ss.SESSION_COLUMNS)
 
 
+class CountedState:
+    """State variables in memory that count the calls made to them."""
+
+    def __init__(self):
+        self.values, self.calls = {}, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def getMapState(self, name, key_schema, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.values.get(None)
+
+    def exists(self):
+        return self.get() is not None
+
+    def update(self, value):
+        self.updateValue(None, value)
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.values[key]
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.values[key] = value
+
+
+def test_neighbouring_events_share_their_calls_to_the_state_store():
+    copies = [Row(record_id=i, us=i, acquisition="a", event_code=4634 if i % 2 else 4624, logon_id=hex(0x50000 + i // 2),
+                  account="x", logon_type=3, src_ip=None) for i in range(200)]
+    calls = 0
+    for processor, key in (EarliestCopy(), ("h", "Security", 0)), (SessionPairs(), ("h", "0x5*")):
+        processor.init(state := CountedState())
+        copies = list(processor.handleInputRows(key, iter(copies), None))
+        calls += state.calls
+    assert [r.status for r in copies].count("closed") == 100
+    assert calls <= 6
+
+
 def test_rdp_first_seen_stream_equals_batch(spark, root, arrivals):
     known = Tables(spark, root).known
     out = run_in_two_halves(arrivals, lambda s, w: jobs.stream_rdp_new_source(spark, s, w, known, max_files=1))
